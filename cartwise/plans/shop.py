@@ -11,9 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwise.operators import products, users
-from cartwise.operators import cleaning
-from cartwise.sources.tables import attach_tables, read_catalog_table, read_table
+from cartwise.operators import baskets, cleaning, products, users
+from cartwise.sources.tables import (
+    attach_tables,
+    overwrite_result_table,
+    read_catalog_table,
+    read_table,
+)
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,3 +172,65 @@ def orders_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty rows of the catalog table ``shop_orders``; prints the first five."""
     attach_tables(spark, data_dir, ["shop_orders"])
     return cleaning.orders_preview(read_catalog_table(spark, "shop_orders"), n=20, show=5)
+
+
+def distinct_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct order lines, saved as the ``order_lines_distinct`` table."""
+    return overwrite_result_table(cleaning.distinct_order_lines(_lines(spark, data_dir)), "order_lines_distinct")
+
+
+def shop_orders_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed orders saved as ``shop_orders_typed``; failing rows as ``shop_orders_quarantine``."""
+    typed, quarantine = cleaning.shop_orders_typed(_orders(spark, data_dir))
+    overwrite_result_table(quarantine, "shop_orders_quarantine")
+    return overwrite_result_table(typed, "shop_orders_typed")
+
+
+def order_lines_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line with its check result; valid and quarantined lines saved apart.
+
+    The checked rows are written once and both tables are cut from that
+    copy, so the checks run a single time.
+    """
+    checked = overwrite_result_table(
+        cleaning.order_lines_validation(_lines(spark, data_dir), _orders(spark, data_dir)),
+        "order_lines_checked",
+    )
+    overwrite_result_table(checked.where("reason IS NULL").drop("reason"), "order_lines_valid")
+    overwrite_result_table(checked.where("reason IS NOT NULL"), "order_lines_quarantine")
+    return checked
+
+
+def order_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's sorted distinct products."""
+    return baskets.order_baskets(_lines(spark, data_dir))
+
+
+def order_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per basket size."""
+    return baskets.order_size_histogram(_lines(spark, data_dir))
+
+
+def basket_size_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of basket size."""
+    return baskets.basket_size_quantiles_approx(_lines(spark, data_dir))
+
+
+def product_pair_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product pairs bought together in at least ten baskets."""
+    return baskets.product_pair_cooccurrence(_lines(spark, data_dir), min_orders=10)
+
+
+def product_pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-product association rules with support, confidence and lift."""
+    return baskets.product_pair_rules(_lines(spark, data_dir), min_orders=10)
+
+
+def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product sets in at least one percent of baskets."""
+    return baskets.frequent_product_sets(_lines(spark, data_dir), min_support=0.01)
+
+
+def top_products_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products with at least about one percent of all lines."""
+    return baskets.top_products_heavy_hitters(_lines(spark, data_dir), share=0.01)
