@@ -200,3 +200,41 @@ def top_products_heavy_hitters(
         .where(F.col("lines_est") >= total * F.lit(threshold))
         .select("product_id", "lines_est", (F.col("lines_est") / total).alias("share"))
     )
+
+
+# Reference SQL (DuckDB) for the exact reports above.
+_BASKET_ITEMS_SQL = """
+SELECT DISTINCT order_id, product_id FROM order_lines
+WHERE order_id <> 'order_id' AND product_id IS NOT NULL
+"""
+
+ORDER_BASKETS_SQL = f"""
+SELECT order_id, list_sort(list(product_id)) AS products, count(*)::INT AS n_products
+FROM ({_BASKET_ITEMS_SQL}) GROUP BY order_id
+"""
+
+ORDER_SIZE_HISTOGRAM_SQL = """
+SELECT basket_size, count(*) AS orders
+FROM (SELECT order_id, count(*) AS basket_size FROM order_lines
+      WHERE order_id <> 'order_id' GROUP BY order_id)
+GROUP BY basket_size
+"""
+
+PRODUCT_PAIR_COOCCURRENCE_SQL = f"""
+WITH b AS ({_BASKET_ITEMS_SQL})
+SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders
+FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id
+GROUP BY 1, 2 HAVING count(*) >= 10
+"""
+
+PRODUCT_PAIR_RULES_SQL = f"""
+WITH b AS ({_BASKET_ITEMS_SQL}),
+     n AS (SELECT product_id, count(*) AS n FROM b GROUP BY 1),
+     t AS (SELECT count(DISTINCT order_id) AS total FROM b),
+     p AS (SELECT x.product_id AS antecedent, y.product_id AS consequent, count(*) AS orders
+           FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id <> y.product_id
+           GROUP BY 1, 2 HAVING count(*) >= 10)
+SELECT antecedent, consequent, orders, orders / total AS support, orders / na.n AS confidence,
+       orders * total / (na.n * nb.n) AS lift
+FROM p JOIN n na ON na.product_id = antecedent JOIN n nb ON nb.product_id = consequent, t
+"""

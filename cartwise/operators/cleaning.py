@@ -143,3 +143,20 @@ def order_lines_validation(lines: DataFrame, orders: DataFrame) -> DataFrame:
         F.when(valid_flag, F.trim("reordered").cast("int")).alias("reordered"),
         final_reason.alias("reason"),
     )
+
+
+# Reference SQL (DuckDB) for the reports above.
+_SHOP_WEEKDAYS = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in SHOP_WEEKDAY_NAMES.items())
+_ISO_WEEKDAYS = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in ISO_WEEKDAY_NAMES.items())
+_RECODED = """
+SELECT order_id, user_id, eval_set, order_number,
+       coalesce(CASE order_dow {cases} END, 'none') AS order_dow,
+       order_hour_of_day, days_since_prior_order
+FROM shop_orders
+"""
+ORDER_WEEKDAY_LABELS_SQL = _RECODED.format(cases=_SHOP_WEEKDAYS)
+RECODE_WEEKDAY_ISO_SQL = _RECODED.format(cases=_ISO_WEEKDAYS)
+
+DISTINCT_ORDER_LINES_SQL = "SELECT DISTINCT * FROM order_lines"
+
+PAYMENTS_DEDUPE_SQL = "SELECT DISTINCT * FROM payments"

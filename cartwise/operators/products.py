@@ -119,3 +119,70 @@ def reorder_rate_by_cart_position(lines: DataFrame) -> DataFrame:
             F.avg("flag").alias("reorder_rate"),
         )
     )
+
+
+# Reference SQL (DuckDB) for the reports above, over tables named as in the
+# shop's catalog.  Text numbers follow the readers in ``casts``: trimmed,
+# integers only where an integer is read, truncation toward zero for flags.
+PRODUCT_PURCHASE_COUNTS_SQL = """
+SELECT product_id, count(*) AS line_count FROM order_lines GROUP BY product_id
+"""
+
+PRODUCT_REORDER_COUNTS_SQL = """
+SELECT product_id, count(*) AS reorder_count FROM order_lines
+WHERE TRY_CAST(trim(reordered) AS DOUBLE) = 1 GROUP BY product_id
+"""
+
+_REORDER_TOTALS_SQL = """
+SELECT product_id,
+       count(*) FILTER (WHERE TRY_CAST(trim(reordered) AS DOUBLE) = 1) AS reorder_count,
+       count(*) AS line_count
+FROM order_lines WHERE product_id IS NOT NULL GROUP BY product_id
+"""
+
+PRODUCT_REORDER_RATIO_SQL = f"""
+SELECT product_id, reorder_count, line_count,
+       printf('%.2f', floor(((reorder_count::FLOAT / line_count::FLOAT) * 100::FLOAT)::DOUBLE
+                            * 100 + 0.5) / 100) AS reorder_pct
+FROM ({_REORDER_TOTALS_SQL}) WHERE reorder_count > 0
+"""
+
+PRODUCT_REORDER_STATS_SQL = """
+SELECT product_id, sum(flag)::BIGINT AS reorder_count, avg(flag) AS reorder_rate,
+       count(product_id) AS line_count
+FROM (SELECT product_id,
+             TRY_CAST(trunc(TRY_CAST(trim(reordered) AS DOUBLE)) AS INTEGER) AS flag
+      FROM order_lines)
+GROUP BY product_id
+"""
+
+TOP_REORDERED_PRODUCTS_SQL = f"""
+SELECT (row_number() OVER (ORDER BY reorder_count DESC, product_id))::INT AS rank,
+       product_id, reorder_count, line_count
+FROM ({_REORDER_TOTALS_SQL}) WHERE reorder_count > 0
+ORDER BY reorder_count DESC, product_id LIMIT 10
+"""
+
+REORDERED_LINES_SQL = """
+SELECT * FROM order_lines WHERE TRY_CAST(trim(reordered) AS DOUBLE) = 1
+"""
+
+PRODUCT_CART_POSITION_SQL = """
+SELECT product_id, count(*) AS line_count, avg(pos) AS mean_position,
+       count(*) FILTER (WHERE pos = 1) / count(*) AS first_share
+FROM (SELECT product_id,
+             CASE WHEN regexp_full_match(trim(add_to_cart_order), '[+-]?[0-9]+')
+                  THEN TRY_CAST(trim(add_to_cart_order) AS INTEGER) END AS pos
+      FROM order_lines WHERE product_id IS NOT NULL)
+GROUP BY product_id
+"""
+
+REORDER_RATE_BY_CART_POSITION_SQL = """
+SELECT position, count(*) AS line_count, count(*) FILTER (WHERE flag = 1) AS reorder_count,
+       avg(flag) AS reorder_rate
+FROM (SELECT CASE WHEN regexp_full_match(trim(add_to_cart_order), '[+-]?[0-9]+')
+                  THEN TRY_CAST(trim(add_to_cart_order) AS INTEGER) END AS position,
+             TRY_CAST(trunc(TRY_CAST(trim(reordered) AS DOUBLE)) AS INTEGER) AS flag
+      FROM order_lines)
+GROUP BY position
+"""

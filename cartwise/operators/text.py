@@ -215,3 +215,20 @@ def lexicon_coverage(news: DataFrame, lexicon: DataFrame, lexicon_bc: Broadcast)
             F.coalesce("rows", F.lit(0)).cast("bigint").alias("documents"),
         )
     )
+
+
+# Reference SQL (DuckDB) for the reports above that need no segmentation.
+_STRIP_SQL = r"regexp_replace({c}, '^[\s\pZ\x{{0b}}\x{{85}}]+|[\s\pZ\x{{0b}}\x{{85}}]+$', '', 'g')"
+
+NEWS_LABEL_COUNTS_SQL = f"""
+SELECT lower({_STRIP_SQL.format(c="label")}) AS category, count(*) AS news,
+       count(DISTINCT sentence) AS distinct_texts, list_sort(list_distinct(list(label))) AS spellings
+FROM news GROUP BY 1
+"""
+
+NEWS_DUPLICATE_SENTENCES_SQL = f"""
+SELECT sentence, count(*) AS copies, list_sort(list(news_id)) AS news_ids,
+       count(DISTINCT lower({_STRIP_SQL.format(c="label")})) AS categories
+FROM news WHERE sentence IS NOT NULL AND {_STRIP_SQL.format(c="sentence")} <> ''
+GROUP BY sentence HAVING count(*) >= 2
+"""

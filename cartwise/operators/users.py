@@ -365,3 +365,154 @@ def product_reorder_interval(orders: DataFrame, lines: DataFrame) -> DataFrame:
             "buyers_with_repeat",
         )
     )
+
+
+# Reference SQL (DuckDB) for the reports above.
+_INT = "CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN TRY_CAST(trim({c}) AS INTEGER) END"
+_FLAG = "TRY_CAST(trunc(TRY_CAST(trim({c}) AS DOUBLE)) AS INTEGER)"
+_FMT = "printf('%.2f', floor(({a}::FLOAT / {b}::FLOAT)::DOUBLE * 100 + 0.5) / 100)"
+
+USER_ORDER_COUNTS_SQL = """
+SELECT user_id, count(*) AS order_count FROM shop_orders GROUP BY user_id
+"""
+
+USER_ORDER_INTERVAL_SQL = f"""
+SELECT user_id, count(*) AS order_count, sum(gap) AS total_gap_days,
+       {_FMT.format(a="sum(gap)", b="count(*)")} AS days_per_order
+FROM (SELECT user_id,
+             CASE WHEN days_since_prior_order IS NULL OR days_since_prior_order = '' THEN 0::FLOAT
+                  ELSE TRY_CAST(trim(days_since_prior_order) AS FLOAT) END AS gap
+      FROM shop_orders WHERE user_id <> 'user_id')
+GROUP BY user_id
+"""
+
+USER_ORDER_GAP_KNOWN_MEAN_SQL = """
+SELECT user_id, count(*) AS orders, count(g) AS known_gaps, avg(g) AS mean_gap,
+       min(g) AS min_gap, max(g) AS max_gap
+FROM (SELECT user_id, TRY_CAST(trim(days_since_prior_order) AS DOUBLE) AS g
+      FROM shop_orders WHERE user_id <> 'user_id')
+GROUP BY user_id
+"""
+
+_TIMELINE_SQL = f"""
+SELECT order_id, user_id, order_number,
+       sum(CASE WHEN order_number > 1 THEN gap ELSE 0 END) OVER (
+           PARTITION BY user_id ORDER BY order_number
+           RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS days_since_first
+FROM (SELECT DISTINCT ON (order_id) order_id, user_id,
+             {_INT.format(c="order_number")} AS order_number,
+             coalesce(TRY_CAST(trim(days_since_prior_order) AS DOUBLE), 0) AS gap
+      FROM shop_orders
+      WHERE order_id <> 'order_id' AND user_id IS NOT NULL
+        AND {_INT.format(c="order_number")} IS NOT NULL)
+"""
+
+USER_ORDER_TIMELINE_SQL = _TIMELINE_SQL
+
+USER_PRODUCT_PAIRS_SQL = """
+SELECT DISTINCT o.user_id, l.product_id
+FROM shop_orders o JOIN order_lines l ON o.order_id = l.order_id
+ORDER BY o.user_id NULLS FIRST
+"""
+
+USER_PRODUCT_LISTS_SQL = f"""
+SELECT {_INT.format(c="user_id")} AS user_id, product_list
+FROM (SELECT o.user_id,
+             array_to_string(list_sort(list_distinct(list(l.product_id))), ',') AS product_list
+      FROM shop_orders o JOIN order_lines l ON o.order_id = l.order_id GROUP BY o.user_id)
+ORDER BY 1 DESC NULLS LAST
+"""
+
+USER_PRODUCT_TOTALS_SQL = """
+SELECT o.user_id,
+       count(DISTINCT l.product_id) + max(CASE WHEN l.product_id IS NULL THEN 1 ELSE 0 END)
+           AS distinct_products,
+       count(*) AS line_count
+FROM shop_orders o JOIN order_lines l ON o.order_id = l.order_id
+WHERE o.user_id IS NOT NULL GROUP BY o.user_id
+"""
+
+USER_DISTINCT_PRODUCT_COUNTS_SQL = """
+SELECT o.user_id,
+       count(DISTINCT l.product_id) + max(CASE WHEN l.product_id IS NULL THEN 1 ELSE 0 END)
+           AS distinct_products
+FROM shop_orders o JOIN order_lines l ON o.order_id = l.order_id GROUP BY o.user_id
+"""
+
+USER_BASKET_SIZE_SQL = f"""
+SELECT user_id, count(*) AS order_count, sum(n)::BIGINT AS line_count,
+       {_FMT.format(a="sum(n)", b="count(*)")} AS lines_per_order
+FROM shop_orders o
+LEFT JOIN (SELECT order_id, count(*) AS n FROM order_lines GROUP BY order_id) c
+       ON o.order_id = c.order_id
+WHERE user_id IS NOT NULL GROUP BY user_id HAVING sum(n) IS NOT NULL
+"""
+
+USER_REORDER_RATIO_SQL = f"""
+SELECT user_id, count(*) AS line_count, count(*) FILTER (WHERE flag = 1) AS reorder_count,
+       avg(flag) AS reorder_rate
+FROM (SELECT o.user_id, {_FLAG.format(c="l.reordered")} AS flag
+      FROM shop_orders o JOIN order_lines l ON o.order_id = l.order_id
+      WHERE o.user_id <> 'user_id')
+GROUP BY user_id
+"""
+
+USER_PRODUCT_HISTORY_SQL = f"""
+WITH o AS (SELECT order_id, user_id, {_INT.format(c="order_number")} AS order_number
+           FROM shop_orders WHERE user_id IS NOT NULL AND user_id <> 'user_id'),
+     l AS (SELECT order_id, product_id FROM order_lines
+           WHERE product_id IS NOT NULL AND product_id <> 'product_id'),
+     p AS (SELECT user_id, product_id, count(DISTINCT order_id) AS orders_with_product,
+                  min(order_number) AS first_order_number, max(order_number) AS last_order_number
+           FROM o JOIN l USING (order_id) GROUP BY user_id, product_id),
+     u AS (SELECT user_id, count(DISTINCT order_id) AS user_orders FROM o GROUP BY user_id)
+SELECT p.user_id, product_id, orders_with_product, first_order_number, last_order_number,
+       user_orders, orders_with_product / user_orders AS buy_share
+FROM p JOIN u ON p.user_id = u.user_id
+"""
+
+WEEKDAY_REORDER_RATE_SQL = f"""
+SELECT CASE WHEN d BETWEEN 0 AND 6 THEN d END AS order_dow, count(*) AS lines,
+       avg(flag) AS reorder_rate
+FROM (SELECT {_INT.format(c="o.order_dow")} AS d, {_FLAG.format(c="l.reordered")} AS flag
+      FROM shop_orders o JOIN order_lines l ON o.order_id = l.order_id
+      WHERE o.order_id <> 'order_id')
+GROUP BY 1
+"""
+
+WEEKDAY_HOUR_ORDER_COUNTS_SQL = f"""
+SELECT CASE WHEN d BETWEEN 0 AND 6 THEN d END AS order_dow,
+       CASE WHEN h BETWEEN 0 AND 23 THEN h END AS order_hour_of_day, count(*) AS orders
+FROM (SELECT {_INT.format(c="order_dow")} AS d, {_INT.format(c="order_hour_of_day")} AS h
+      FROM (SELECT DISTINCT * FROM shop_orders WHERE order_id <> 'order_id'))
+GROUP BY 1, 2
+"""
+
+ORDER_GAP_HISTOGRAM_SQL = f"""
+SELECT gap_days, count(*) AS orders, count(*) / sum(count(*)) OVER () AS share
+FROM (SELECT {_FLAG.format(c="days_since_prior_order")} AS gap_days
+      FROM shop_orders WHERE order_id <> 'order_id')
+GROUP BY gap_days
+"""
+
+PRODUCT_USER_REACH_SQL = """
+WITH u AS (SELECT l.product_id, o.user_id, count(DISTINCT o.order_id) AS n
+           FROM order_lines l JOIN shop_orders o ON l.order_id = o.order_id
+           WHERE l.product_id IS NOT NULL AND o.user_id IS NOT NULL GROUP BY 1, 2)
+SELECT product_id, count(*) AS buyers, count(*) FILTER (WHERE n >= 2) AS repeat_buyers,
+       count(*) FILTER (WHERE n >= 2) / count(*) AS repeat_share
+FROM u GROUP BY product_id
+"""
+
+# Brute force: every consecutive pair of a user's purchases of a product.
+PRODUCT_REORDER_INTERVAL_SQL = f"""
+WITH t AS ({_TIMELINE_SQL}),
+     b AS (SELECT DISTINCT order_id, product_id FROM order_lines WHERE product_id IS NOT NULL),
+     i AS (SELECT t.user_id, b.product_id,
+                  t.days_since_first - lag(t.days_since_first) OVER (
+                      PARTITION BY t.user_id, b.product_id ORDER BY t.order_number) AS d
+           FROM t JOIN b ON t.order_id = b.order_id)
+SELECT product_id, count(d) AS intervals, avg(d) AS mean_interval_days,
+       count(DISTINCT user_id) FILTER (WHERE d IS NOT NULL) AS buyers_with_repeat
+FROM i GROUP BY product_id HAVING count(d) > 0
+"""
