@@ -223,12 +223,18 @@ def order_gap_histogram(orders: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.try_divide(F.col("orders"), total))
 
 
-def user_order_timeline(orders: DataFrame) -> DataFrame:
+def user_order_timeline(orders: DataFrame, block_size: int = 4096) -> DataFrame:
     """Each order placed on its user's timeline as days since the first order.
 
     Header rows, NULL users and unreadable order numbers are dropped and
     copies kept once.  The running sum covers the gaps of orders numbered
     2 up to this order's number, ties included.
+
+    The running sum is a blocked prefix sum, so a user with a large share of
+    all orders is not left to a single task: a user's orders are cut into
+    blocks of ``block_size`` consecutive order numbers, each (user, block)
+    is summed on its own, and each block adds the totals of the user's
+    earlier blocks, taken from a small per-(user, block) aggregate.
     """
     number = as_int("order_number")
     gap = F.coalesce(as_double("days_since_prior_order"), F.lit(0.0))
@@ -242,18 +248,37 @@ def user_order_timeline(orders: DataFrame) -> DataFrame:
         )
         .where(F.col("order_number").isNotNull())
         .dropDuplicates(["order_id"])
+        .withColumn("_block", F.floor(F.col("order_number") / F.lit(block_size)))
+        .withColumn(
+            "_gap", F.when(F.col("order_number") > 1, F.col("gap")).otherwise(F.lit(0.0))
+        )
     )
-    upto = (
-        Window.partitionBy("user_id")
+    local = (
+        Window.partitionBy("user_id", "_block")
         .orderBy("order_number")
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    counted = F.when(F.col("order_number") > 1, F.col("gap")).otherwise(F.lit(0.0))
-    return base.select(
-        "order_id",
-        "user_id",
-        "order_number",
-        F.sum(counted).over(upto).alias("days_since_first"),
+    earlier = Window.partitionBy("user_id").orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = (
+        base.groupBy("user_id", "_block")
+        .agg(F.sum("_gap").alias("_total"))
+        .select(
+            "user_id",
+            "_block",
+            F.coalesce(F.sum("_total").over(earlier), F.lit(0.0)).alias("_offset"),
+        )
+    )
+    return (
+        base.withColumn("_local", F.sum("_gap").over(local))
+        .join(offsets, ["user_id", "_block"])
+        .select(
+            "order_id",
+            "user_id",
+            "order_number",
+            (F.col("_local") + F.col("_offset")).alias("days_since_first"),
+        )
     )
 
 

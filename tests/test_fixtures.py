@@ -114,3 +114,19 @@ def test_rollups(spark):
          ("2019", "A", None, None, 4.0, 1, 1), ("2019", "A", "A1", None, 4.0, 1, 1),
          ("2019", "A", "A1", 1, 4.0, 1, 0), ("2019", "A", "A1", 2, None, 0, 1)]
     )
+
+
+def test_timeline_prefix_sum_spans_blocks(spark):
+    # Made-up history: one user with 3,000 orders, cut into many small blocks.
+    rows = [(str(i), "u1", str(i), "" if i == 1 else str(float(i % 7))) for i in range(1, 3001)]
+    rows.append(("x1", "u2", " 2", "5.0"))
+    df = spark.createDataFrame(
+        rows, "order_id string, user_id string, order_number string, days_since_prior_order string"
+    )
+    got = {r["order_id"]: r["days_since_first"] for r in users.user_order_timeline(df, block_size=64).collect()}
+    running = 0.0
+    for i in range(1, 3001):
+        if i > 1:
+            running += float(i % 7)
+        assert got[str(i)] == pytest.approx(running)
+    assert got["x1"] == 5.0
