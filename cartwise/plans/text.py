@@ -47,8 +47,10 @@ def news_segmentation_job(
 
 
 def news_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Segmented news, saved as the ``news_segmented`` table."""
-    return news_segmentation_job(spark, _news(spark, data_dir), _lexicon(spark, data_dir))
+    """Segmented news, saved as the ``news_segmented`` table; previews five saved rows."""
+    return news_segmentation_job(
+        spark, _news(spark, data_dir), _lexicon(spark, data_dir), preview_rows=5
+    )
 
 
 def description_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
