@@ -104,3 +104,19 @@ def test_classifier_accuracy(spark, sf):
     common = Counter(r["label"].strip().lower() for r in train_rows).most_common(1)[0][0]
     majority = sum(r["category"] == common for r in got) / len(got)
     assert accuracy >= 0.5 and accuracy >= 1.5 * majority
+
+
+def test_recommendations_beat_popularity(spark, sf):
+    orders, lines = read_table(spark, sf, "shop_orders"), read_table(spark, sf, "order_lines")
+    recs = models.product_recommendations(orders, lines)
+    history = models.purchase_history(orders, lines)
+    held = history.groupBy("user_id").agg(F.max("order_number").alias("held"), F.count_distinct("order_id").alias("n"))
+    held = held.where(F.col("n") >= 2)
+    target = history.join(held, "user_id").where(F.col("order_number") == F.col("held")).select("user_id", "product_id")
+    learning_rows = history.join(held, "user_id").where(F.col("order_number") < F.col("held"))
+    popular = [r[0] for r in learning_rows.groupBy("product_id").count().orderBy(F.desc("count"), "product_id").limit(10).collect()]
+    users_with_recs = {r[0] for r in recs.select("user_id").distinct().collect()}
+    hits = recs.join(target, ["user_id", "product_id"]).select("user_id").distinct().count()
+    pop_hits = target.where(F.col("product_id").isin(popular)).select("user_id").distinct().count()
+    assert recs.groupBy("user_id").count().where("count != 10").count() == 0
+    assert hits / len(users_with_recs) >= pop_hits / len(users_with_recs)
