@@ -4,10 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartwise.llm.fingerprints import fingerprint_documents
 from cartwise.llm.near_duplicates import near_duplicate_groups
+from cartwise.llm.secret_scan import scan_secrets
+from cartwise.llm.source_mix import mix_sources
 from cartwise.sources.tables import read_table
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of its half-replaced text."""
+    return fingerprint_documents(read_table(spark, data_dir, "documents"))
+
+
+def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a mix of all sources takes each document."""
+    return mix_sources(read_table(spark, data_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document, with copied examples told apart."""
+    return scan_secrets(read_table(spark, data_dir, "documents")).drop("found")
