@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwise.llm.fingerprints import fingerprint_documents
+from cartwise.llm.language_model import score_texts
 from cartwise.llm.near_duplicates import near_duplicate_groups
+from cartwise.llm.quality_model import fit_quality, with_quality
 from cartwise.llm.secret_scan import scan_secrets
 from cartwise.llm.source_mix import mix_sources
+from cartwise.llm.vector_search import top_matches
 from cartwise.sources.tables import read_table
 
+#: Probability of good quality from which a document counts as good.
+GOOD = 0.3
+
+
+def _fifth(remainder: int) -> Column:
+    """Whether a document is in one of five fixed parts of the corpus."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == remainder
+
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document."""
@@ -29,3 +41,25 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in every document, with copied examples told apart."""
     return scan_secrets(read_table(spark, data_dir, "documents")).drop("found")
+
+
+def embedding_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best matches of every twentieth embedding among all others."""
+    return top_matches(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document; a fifth of them is held out of the model."""
+    return score_texts(read_table(spark, data_dir, "documents"), _fifth(1))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document; a fifth of the labels is held out of training."""
+    docs = read_table(spark, data_dir, "documents")
+    network = fit_quality(docs, read_table(spark, data_dir, "labels"), ~_fifth(0))
+    return with_quality(docs, network, "doc_id").select(
+        "doc_id",
+        F.coalesce(_fifth(0), F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= GOOD).cast("int").alias("predicted"),
+    )

@@ -16,8 +16,6 @@ from cartwise.llm.text_columns import bind, lower_ascii, words
 SHINGLE_WORDS = 5
 K = 128
 
-_NONE = F.array().cast("array<bigint>")
-
 
 def fingerprint(text: Column, k: int = K) -> Column:
     """The ``k`` smallest shingle hashes, ascending.
@@ -32,7 +30,7 @@ def fingerprint(text: Column, k: int = K) -> Column:
             F.sequence(F.lit(0), n - SHINGLE_WORDS), lambda i: F.xxhash64(*(F.get(ws, i + j) for j in range(SHINGLE_WORDS)))
         )
         many = F.slice(F.sort_array(F.array_distinct(runs)), 1, k)
-        return F.when(n >= SHINGLE_WORDS, many).when(n > 0, F.array(F.xxhash64(ws))).otherwise(_NONE)
+        return F.when(n >= SHINGLE_WORDS, many).when(n > 0, F.array(F.xxhash64(ws))).otherwise(F.array().cast("array<bigint>"))
 
     return bind(words(lower_ascii(text)), smallest)
 

@@ -27,7 +27,10 @@ SHORTEST_ASSIGNED = 12
 MOST_OWNERS = 2
 
 _SPAN = "array<struct<start:int,kind:int,stop:int,value:bigint>>"
-_NO_SPANS = F.array().cast(_SPAN)
+
+
+def _no_spans() -> Column:
+    return F.array().cast(_SPAN)
 
 
 def _spans(text: Column, pattern: str, kind: int, keep) -> Column:
@@ -37,7 +40,7 @@ def _spans(text: Column, pattern: str, kind: int, keep) -> Column:
     """
 
     def place(found: Column, between: Column) -> Column:
-        start = F.struct(F.lit(0).alias("at"), _NO_SPANS.alias("spans"))
+        start = F.struct(F.lit(0).alias("at"), _no_spans().alias("spans"))
 
         def add(state: Column, i: Column) -> Column:
             begin = state["at"] + F.length(between[i])
@@ -53,7 +56,7 @@ def _spans(text: Column, pattern: str, kind: int, keep) -> Column:
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
         lambda found: bind(F.split(text, pattern, -1), lambda between: place(found, between)),
     )
-    return F.when(text.rlike(pattern), located).otherwise(_NO_SPANS)
+    return F.when(text.rlike(pattern), located).otherwise(_no_spans())
 
 
 def base_spans(text: Column) -> Column:
@@ -119,7 +122,7 @@ def scan_secrets(docs: DataFrame, owner: str = "source", most_owners: int = MOST
             F.count_if(F.col("live").isNull() & (F.col("span.kind") < 3)).alias("n_copied"),
         )
     )
-    owned = F.coalesce("owned", _NO_SPANS)
+    owned = F.coalesce("owned", _no_spans())
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
     return (
         read.join(judged, "row", "left")
