@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.llm.fingerprints import fingerprint_documents
 from cartwise.llm.language_model import score_texts
 from cartwise.llm.near_duplicates import near_duplicate_groups
+from cartwise.llm.page_text import extract_articles
+from cartwise.llm.piece_codec import encode_documents
 from cartwise.llm.quality_model import fit_quality, with_quality
 from cartwise.llm.secret_scan import scan_secrets
 from cartwise.llm.source_mix import mix_sources
@@ -18,7 +23,7 @@ from cartwise.sources.tables import read_table
 GOOD = 0.3
 
 
-def _fifth(remainder: int) -> Column:
+def in_fifth(remainder: int) -> Column:
     """Whether a document is in one of five fixed parts of the corpus."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == remainder
 
@@ -40,7 +45,7 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in every document, with copied examples told apart."""
-    return scan_secrets(read_table(spark, data_dir, "documents")).drop("found")
+    return scan_secrets(read_table(spark, data_dir, "documents")).drop("live")
 
 
 def embedding_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,16 +55,31 @@ def embedding_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document; a fifth of them is held out of the model."""
-    return score_texts(read_table(spark, data_dir, "documents"), _fifth(1))
+    return score_texts(read_table(spark, data_dir, "documents"), in_fifth(1))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document; a fifth of the labels is held out of training."""
     docs = read_table(spark, data_dir, "documents")
-    network = fit_quality(docs, read_table(spark, data_dir, "labels"), ~_fifth(0))
+    network = fit_quality(docs, read_table(spark, data_dir, "labels"), ~in_fifth(0))
     return with_quality(docs, network, "doc_id").select(
         "doc_id",
-        F.coalesce(_fifth(0), F.lit(False)).alias("held_out"),
+        F.coalesce(in_fifth(0), F.lit(False)).alias("held_out"),
         "score",
         (F.col("score") >= GOOD).cast("int").alias("predicted"),
     )
+
+
+def piece_model(folder: str | None = None) -> bytes:
+    """The piece vocabulary in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as piece ids, cut with dropout and decoded again."""
+    return encode_documents(read_table(spark, data_dir, "documents"), piece_model())
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return extract_articles(read_table(spark, data_dir, "pages"))

@@ -206,13 +206,15 @@ def fit_quality(docs: DataFrame, labels: DataFrame, learn_from: Column) -> Netwo
     return train(sorted(([bytes(c) for c in r.chunks], r.quality) for r in rows))
 
 
-def _score(network: Network) -> Callable:
+def _score(network: Network, columns: tuple[str, ...]) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = utf8(batch.column(0))
             parts = [score_bytes(network, texts[a:b]) for a, b in chunks(texts)]
             scores = pa.array(np.concatenate(parts) if parts else np.empty(0), pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], scores], names=[*batch.schema.names[1:], "score"])
+            others = iter(batch.columns[1:])
+            kept = [batch.column(0) if c == "text" else next(others) for c in columns]
+            yield pa.RecordBatch.from_arrays([*kept, scores], names=[*columns, "score"])
 
     return run
 
@@ -222,6 +224,6 @@ def with_quality(docs: DataFrame, network: Network, *columns: str) -> DataFrame:
 
     A NULL text counts as empty.
     """
-    read = docs.select(F.col("text").alias("_text"), *columns)
+    read = docs.select("text", *(c for c in columns if c != "text"))
     kinds = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in columns]
-    return read.mapInArrow(_score(network), ", ".join([*kinds, "score double"]))
+    return read.mapInArrow(_score(network, columns), ", ".join([*kinds, "score double"]))

@@ -87,9 +87,9 @@ def scan_secrets(docs: DataFrame, owner: str = "source", most_owners: int = MOST
     """One row per row of ``docs`` with its secrets.
 
     Returns ``doc_id, n_assign, n_access, n_hex, base_sha256, spans, n_owned,
-    n_copied, found``: counts of the certain kinds, a digest of their listing, the
+    n_copied, live``: counts of the certain kinds, a digest of their listing, the
     listing of all spans, the number of added spans, the number of certain spans
-    whose value is a copied example, and the spans as an array.  A NULL text is
+    whose value is a copied example, and the other spans as an array.  A NULL text is
     empty; a NULL owner is an owner of its own.  A repeated row has the same
     spans as the first and adds no owner.  Other columns are ignored.
     """
@@ -118,24 +118,36 @@ def scan_secrets(docs: DataFrame, owner: str = "source", most_owners: int = MOST
         .join(broadcast_if_small(durable(held)), "value", "left")
         .groupBy("row")
         .agg(
-            F.collect_list(F.when(F.col("live") & (F.col("span.kind") == 3), F.col("span"))).alias("owned"),
+            F.sort_array(F.collect_list(F.when(F.col("live"), F.col("span")))).alias("live"),
             F.count_if(F.col("live").isNull() & (F.col("span.kind") < 3)).alias("n_copied"),
         )
     )
-    owned = F.coalesce("owned", _no_spans())
+    live = F.coalesce("live", _no_spans())
+    owned = F.filter(live, lambda s: s["kind"] == 3)
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
     return (
         read.join(judged, "row", "left")
-        .withColumn("found", F.sort_array(F.concat("base", owned)))
         .select(
             "doc_id",
             count(0).alias("n_assign"),
             count(1).alias("n_access"),
             count(2).alias("n_hex"),
             F.sha2(_listing(F.col("base")), 256).alias("base_sha256"),
-            _listing(F.col("found")).alias("spans"),
+            _listing(F.concat("base", owned)).alias("spans"),
             F.size(owned).cast("long").alias("n_owned"),
             F.coalesce("n_copied", F.lit(0)).alias("n_copied"),
-            "found",
+            live.alias("live"),
         )
     )
+
+
+def masked(text: Column, spans: Column, by: str = "[secret]") -> Column:
+    """``text`` with each of the sorted ``spans`` replaced; overlapping ones as one."""
+
+    def replace(state: Column, s: Column) -> Column:
+        between = F.substring(text, state["at"] + 1, s["start"] - state["at"])
+        out = F.when(s["start"] >= state["at"], F.concat(state["out"], between, F.lit(by))).otherwise(state["out"])
+        return F.struct(F.greatest(state["at"], s["stop"]).alias("at"), out.alias("out"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    return F.aggregate(spans, start, replace, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
