@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from cartwise.llm.lineage import durable
 from cartwise.llm.words import chunks, ngram_hashes, utf8, word_hashes
 
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 12 << 20
 #: Tokens of the corpus for each partition of the count tables.
 TOKENS_PER_PART = 2_000_000
 #: Counts up to this one are discounted by Good-Turing.
@@ -49,6 +49,17 @@ def _expand(data: bytes, kind) -> np.ndarray:
     return np.frombuffer(zlib.decompress(data), dtype=kind)
 
 
+def _differences(keys: np.ndarray) -> bytes:
+    """Sorted keys as steps, highest bytes first of all, so that shuffles compress their zeros."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T[::-1].tobytes()
+
+
+def _sums(data: bytes) -> np.ndarray:
+    """Inverse of :func:`_differences`."""
+    steps = np.frombuffer(data, dtype=np.uint8).reshape(8, -1)[::-1].T
+    return np.cumsum(np.ascontiguousarray(steps).view(np.uint64).ravel(), dtype=np.uint64)
+
+
 class Statistics(NamedTuple):
     """Corpus-wide numbers: tokens, distinct tokens, and how many pairs occur 1, 2, ... times."""
 
@@ -144,7 +155,7 @@ class _Bucket:
         self.before = np.insert(tokens[:-1], 0, 0)
         self.before[np.cumsum(self.lengths)[:-1]] = len(self.words) - 1
         self.before[:1] = len(self.words) - 1
-        self.document = np.repeat(np.arange(len(self.lengths)), self.lengths)
+        self.document = np.repeat(np.arange(len(self.lengths), dtype=np.int32), self.lengths)
         self.trains = ~self.held[self.document]
         pairs = self.words[self.before] * np.uint64(0x9E3779B97F4A7C15) + self.words[self.word]
         self.pairs, self.example, self.pair = np.unique(_scrambled(pairs), return_index=True, return_inverse=True)
@@ -173,7 +184,7 @@ def _count(parts: int) -> Callable:
                     at = _slices(keys, parts)
                     for part in range(parts):
                         here = slice(at[part], at[part + 1])
-                        out.append((kind, part, row["bucket"], keys[here].tobytes(), _squeeze(counts[here].astype(np.int64))))
+                        out.append((kind, part, row["bucket"], _differences(keys[here]), _squeeze(counts[here].astype(np.int64))))
                 yield pa.RecordBatch.from_pandas(
                     pd.DataFrame(out, columns=["kind", "part", "bucket", "keys", "counts"]).astype({"kind": "int32", "part": "int32"}),
                     preserve_index=False,
@@ -182,17 +193,21 @@ def _count(parts: int) -> Callable:
     return run
 
 
-_TOTALS = "kind int, part int, bucket long, totals binary, own binary, tokens long, types long, repeats array<long>"
+_TOTALS = "kind int, part int, bucket long, totals binary, own binary, shared binary, tokens long, types long, repeats array<long>"
 
 
 def _total(sent: pd.DataFrame) -> pd.DataFrame:
-    """Corpus-wide counts for each bucket's keys; ``own`` marks a key in one bucket only."""
+    """Corpus-wide counts for each bucket's keys; ``own`` marks each key in one bucket.
+
+    ``shared`` marks the keys that several buckets have.
+    """
     sent = sent.sort_values("bucket", ignore_index=True)
-    keys = [np.frombuffer(k, dtype=np.uint64) for k in sent["keys"]]
+    keys = [_sums(k) for k in sent["keys"]]
     _, first, number = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
     totals = np.bincount(number, np.concatenate([_expand(c, np.int64) for c in sent["counts"]]), minlength=len(first)).astype(np.int64)
     own = np.zeros(len(number), dtype=np.uint8)
     own[first] = 1
+    shared = np.bincount(number, minlength=len(first)) > 1
     borders = np.concatenate([[0], np.cumsum([len(k) for k in keys])])
     here = [slice(a, b) for a, b in zip(borders, borders[1:])]
     none, repeats = [0] * (GOOD_TURING + 1), [int((totals == r).sum()) for r in range(1, GOOD_TURING + 2)]
@@ -203,6 +218,7 @@ def _total(sent: pd.DataFrame) -> pd.DataFrame:
             "bucket": sent["bucket"],
             "totals": [_squeeze(totals[number[s]]) for s in here],
             "own": [_squeeze(np.packbits(own[s])) for s in here],
+            "shared": [_squeeze(np.packbits(shared[number[s]])) for s in here],
             "tokens": [int(totals.sum()) if i == 0 else 0 for i in range(len(here))],
             "types": [int((totals > 0).sum()) if i == 0 else 0 for i in range(len(here))],
             "repeats": [repeats if i == 0 else none for i in range(len(here))],
@@ -227,9 +243,12 @@ def _evaluate(known: Statistics) -> Callable:
         counts[b.word_order] = words
         after = counts.copy()
         after[-1] = counts[b.words == END][0]  # as many texts start as end
-        own = np.concatenate(
-            [np.unpackbits(_expand(o, np.uint8))[: len(_expand(t, np.int64))] for o, t in zip(of_kind[1]["own"], of_kind[1]["totals"])]
+        flags = lambda kind, name: np.concatenate(
+            [np.unpackbits(_expand(f, np.uint8), count=len(_expand(t, np.int64))) for f, t in zip(kind[name], kind["totals"])]
         ).astype(bool)
+        own = flags(of_kind[1], "own")
+        shared = np.empty(len(b.words), dtype=bool)
+        shared[b.word_order] = flags(of_kind[0], "shared")
 
         single = known.unigram(counts)
         first, second = b.before[b.example], b.word[b.example]
@@ -243,9 +262,13 @@ def _evaluate(known: Statistics) -> Callable:
         worth = np.where(seen, np.log10(np.where(seen, share, 1.0)), log_single[second])
         by_document = lambda values: np.bincount(b.document, values, minlength=len(b.lengths))
         open_tokens = ~seen[b.pair] & (after[b.before] > 0)
+        # A first word of this bucket alone has its weight here; the others are summed over all buckets.
+        weight = np.where(shared, 0.0, np.log10((1 - used) / (1 - covered)))
+        scores = by_document(worth[b.pair] + np.where(open_tokens, weight[b.before], 0.0))
+        open_tokens &= shared[b.before]
         asked = np.zeros(len(b.words), dtype=bool)
         asked[b.before[open_tokens]] = True
-        sent = b.word_order[(asked | (used > 0))[b.word_order]]
+        sent = b.word_order[(shared & (asked | (used > 0)))[b.word_order]]
         place = np.zeros(len(b.words), dtype=np.int32)
         place[sent] = np.arange(len(sent))
         return pd.DataFrame(
@@ -257,7 +280,7 @@ def _evaluate(known: Statistics) -> Callable:
                     "n_tokens": b.lengths.astype(np.int64).tobytes(),
                     "n_known": by_document(counts[b.word] > 0).astype(np.int64).tobytes(),
                     "base": by_document(log_single[b.word]).tobytes(),
-                    "seen": by_document(worth[b.pair]).tobytes(),
+                    "seen": scores.tobytes(),
                     "open_documents": _squeeze(b.document[open_tokens].astype(np.int32)),
                     "open_contexts": _squeeze(place[b.before[open_tokens]]),
                     "contexts": b.words[sent].tobytes(),
@@ -344,7 +367,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     by_kind = {r[0]: r[1:] for r in sums.collect()}
     nothing = (0,) * (GOOD_TURING + 3)
     known = Statistics(*by_kind.get(0, nothing)[:2], tuple(by_kind.get(1, nothing)[2:]))
-    replies = totals.select("kind", "part", "bucket", "totals", "own")
+    replies = totals.select("kind", "part", "bucket", "totals", "own", "shared")
     evaluated = durable(
         packed.groupBy("bucket").cogroup(replies.groupBy("bucket")).applyInPandas(_evaluate(known), _EVALUATED)
     )

@@ -12,15 +12,25 @@ from cartwise.sources.tables import results_root
 BROADCAST_ROWS = 1_000_000
 
 
+#: Whether Spark deletes the shuffle files of a query once it has ended.
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def durable(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared checkpoint folder.
 
     A session that names no ``spark.checkpoint.dir`` keeps its checkpoints
-    beside the result tables, which all executors share as well.
+    beside the result tables, which all executors share as well.  The rows are
+    never computed again, so the shuffle files behind them are deleted at once.
     """
     spark: SparkSession = df.sparkSession
     ensure_checkpoint_dir(spark, f"{results_root(spark)}/_checkpoints")
-    return df.checkpoint()
+    before = spark.conf.get(_CLEAN_UP, "false")
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        return df.select("*").checkpoint()
+    finally:
+        spark.conf.set(_CLEAN_UP, before)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
