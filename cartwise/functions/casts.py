@@ -20,6 +20,11 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _finite(number: Column) -> Column:
+    """NULL for NaN and infinities, which text like ``'NaN'`` reads as."""
+    return F.when(F.abs(number) < float("inf"), number)
+
+
 def as_int(c: ColumnOrName) -> Column:
     """Trimmed text read as a 32-bit integer; ``'1.0'`` and junk give NULL."""
     return F.trim(_col(c)).try_cast("int")
@@ -32,12 +37,12 @@ def as_long(c: ColumnOrName) -> Column:
 
 def as_double(c: ColumnOrName) -> Column:
     """Trimmed text read as a double; ``''`` and junk give NULL."""
-    return F.trim(_col(c)).try_cast("double")
+    return _finite(F.trim(_col(c)).try_cast("double"))
 
 
 def as_float(c: ColumnOrName) -> Column:
     """Trimmed text read as a 32-bit float; ``''`` and junk give NULL."""
-    return F.trim(_col(c)).try_cast("float")
+    return _finite(F.trim(_col(c)).try_cast("float"))
 
 
 def truncated_int(c: ColumnOrName) -> Column:

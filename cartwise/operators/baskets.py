@@ -3,10 +3,8 @@
 A basket is the set of distinct product ids of one order id, leaving out
 leaked header rows and NULL products.  Pair counting prunes first: a pair
 can only reach ``min_orders`` baskets if both products do, so baskets are
-cut down to frequent products before the self-join on ``order_id`` (the
-Apriori property).  That join is where an oversized basket would land in
-one task; adaptive execution splits such a skewed partition and replicates
-its other side, and the pair counts are combined map-side before their
+cut down to frequent products before pairs are made (the Apriori property).
+Pairs are made inside each sorted basket and combined map-side before their
 shuffle.
 """
 
@@ -17,13 +15,16 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwise.functions import sketches
 from cartwise.functions.casts import is_header
 
+#: Products of a basket whose pairs one row makes.
+PAIR_BLOCK = 64
+
 cloudpickle.register_pickle_by_value(sketches)
 
 
@@ -84,12 +85,18 @@ def _frequent_items(items: DataFrame, min_orders: int) -> DataFrame:
 
 
 def _pair_counts(items: DataFrame, frequent: DataFrame, min_orders: int) -> DataFrame:
+    """Pairs ``product_a < product_b`` by number of baskets.
+
+    A basket is expanded in blocks of :data:`PAIR_BLOCK` products, each paired with
+    the products that follow it, so a huge basket never stands as one list of pairs.
+    """
     kept = items.join(frequent.select("product_id"), "product_id", "left_semi")
-    a = kept.select("order_id", F.col("product_id").alias("product_a"))
-    b = kept.select("order_id", F.col("product_id").alias("product_b"))
+    baskets = kept.groupBy("order_id").agg(F.sort_array(F.collect_list("product_id")).alias("ps")).where(F.size("ps") > 1)
+    blocks = baskets.select("ps", F.explode(F.sequence(F.lit(0), F.floor((F.size("ps") - 1) / PAIR_BLOCK).cast("int"))).alias("b"))
+    left = F.slice("ps", F.col("b") * PAIR_BLOCK + 1, PAIR_BLOCK)
     return (
-        a.join(b, "order_id")
-        .where(F.col("product_a") < F.col("product_b"))
+        blocks.select("ps", "b", F.posexplode(left).alias("i", "product_a"))
+        .select("product_a", F.explode(F.slice("ps", F.col("b") * PAIR_BLOCK + F.col("i") + 2, F.size("ps"))).alias("product_b"))
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("orders"))
         .where(F.col("orders") >= min_orders)
@@ -102,6 +109,11 @@ def product_pair_cooccurrence(lines: DataFrame, min_orders: int = 10) -> DataFra
     return _pair_counts(items, _frequent_items(items, min_orders), min_orders)
 
 
+def lift(together: Column, baskets: Column, a: Column, b: Column) -> Column:
+    """How much likelier two products meet than by chance; in doubles, as products of counts overflow."""
+    return together.cast("double") * baskets.cast("double") / (a.cast("double") * b.cast("double"))
+
+
 def product_pair_rules(lines: DataFrame, min_orders: int = 10) -> DataFrame:
     """Rules a -> b with support, confidence and lift, both directions.
 
@@ -112,13 +124,10 @@ def product_pair_rules(lines: DataFrame, min_orders: int = 10) -> DataFrame:
     frequent = _frequent_items(items, min_orders)
     pairs = _pair_counts(items, frequent, min_orders)
     baskets = items.select(F.count_distinct("order_id")).scalar()
-    both = pairs.select(
-        F.col("product_a").alias("antecedent"), F.col("product_b").alias("consequent"), "orders"
-    ).unionByName(
-        pairs.select(
-            F.col("product_b").alias("antecedent"), F.col("product_a").alias("consequent"), "orders"
-        )
+    ways = F.array(
+        *(F.struct(F.col(x).alias("from"), F.col(y).alias("to")) for x, y in (("product_a", "product_b"), ("product_b", "product_a")))
     )
+    both = pairs.select("orders", F.inline(ways).alias("antecedent", "consequent"))
     n_a = frequent.select(F.col("product_id").alias("antecedent"), F.col("orders").alias("n_a"))
     n_b = frequent.select(F.col("product_id").alias("consequent"), F.col("orders").alias("n_b"))
     return (
@@ -130,7 +139,7 @@ def product_pair_rules(lines: DataFrame, min_orders: int = 10) -> DataFrame:
             "orders",
             (F.col("orders") / baskets).alias("support"),
             (F.col("orders") / F.col("n_a")).alias("confidence"),
-            (F.col("orders") * baskets / (F.col("n_a") * F.col("n_b"))).alias("lift"),
+            lift(F.col("orders"), baskets, F.col("n_a"), F.col("n_b")).alias("lift"),
         )
     )
 
@@ -193,12 +202,14 @@ def top_products_heavy_hitters(
     merged = summaries.groupBy("product_id").agg(
         F.sum("counted").alias("lines_est"), F.sum("lines").alias("lines")
     )
-    total = merged.where(F.col("product_id").isNull()).select(F.sum("lines")).scalar()
+    # The summaries also carry the number of lines; the window runs over their few rows,
+    # so the table is read once.
+    total = F.sum("lines").over(Window.partitionBy(F.lit(0)))
     threshold = share - 1.0 / (2 * counters)
     return (
-        merged.where(F.col("product_id").isNotNull())
-        .where(F.col("lines_est") >= total * F.lit(threshold))
-        .select("product_id", "lines_est", (F.col("lines_est") / total).alias("share"))
+        merged.withColumn("total", total)
+        .where(F.col("product_id").isNotNull() & (F.col("lines_est") >= F.col("total") * threshold))
+        .select("product_id", "lines_est", (F.col("lines_est") / F.col("total")).alias("share"))
     )
 
 

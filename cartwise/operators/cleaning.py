@@ -58,11 +58,12 @@ def distinct_order_lines(lines: DataFrame) -> DataFrame:
 
 
 def dedupe_payments(payments: DataFrame) -> DataFrame:
-    """One row per ``orderId``; records sent twice are exact copies.
+    """One row per payment record; records sent twice are exact copies.
 
-    Hashing on the id alone shuffles one key column instead of all of them.
+    Whole rows are compared by hashing, without sorting; select the columns that
+    are needed first, ``orderId`` among them.
     """
-    return payments.dropDuplicates(["orderId"])
+    return payments.distinct()
 
 
 def _typed_orders(orders: DataFrame) -> DataFrame:
@@ -111,6 +112,7 @@ def order_lines_validation(lines: DataFrame, orders: DataFrame) -> DataFrame:
     id), ``bad_product``, ``bad_flag`` and ``duplicate`` (a copy of a row
     already kept).  Copies are counted with a grouped aggregate and expanded
     back, so each input row yields one output row without a window sort.
+    Column ``text`` holds the four columns as they were read.
     """
     known = orders.select("order_id").distinct().withColumn("_known", F.lit(True))
     flag = F.trim("reordered")
@@ -142,6 +144,7 @@ def order_lines_validation(lines: DataFrame, orders: DataFrame) -> DataFrame:
         as_int("add_to_cart_order").alias("add_to_cart_order"),
         F.when(valid_flag, F.trim("reordered").cast("int")).alias("reordered"),
         final_reason.alias("reason"),
+        F.struct(*cols).alias("text"),
     )
 
 

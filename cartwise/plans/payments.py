@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.operators import cleaning, payments
 from cartwise.sources.jdbc import JdbcTarget, write_jdbc_overwrite
-from cartwise.sources.json_lines import load_json_with_quarantine, read_json_records, with_create_ts
+from cartwise.sources.json_lines import load_json_with_quarantine, with_create_ts
 from cartwise.sources.tables import overwrite_result_table, read_table
 
 PAYMENTS_TABLE = "payments_typed"
 PAYMENTS_QUARANTINE_TABLE = "payments_quarantine"
 PAYMENTS_DEDUPED_TABLE = "payments_deduped"
 REVENUE_ROLLUP_TABLE = "order_revenue_rollup"
+REVENUE_QUARANTINE_TABLE = "revenue_quarantine"
 
 
 def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +32,12 @@ def payment_statistics_job(
 
     ``target`` is a database table reached through JDBC or, as a string, a
     catalog table.  Either way a rerun leaves only the latest result.  The
-    returned frame is the rollup as written.
+    returned frame is the rollup as written.  Lines that are no payment record are
+    saved with their text in ``revenue_quarantine``.
     """
-    rollup = payments.order_revenue_rollup(read_json_records(spark, json_path))
+    rows, quarantine = load_json_with_quarantine(spark, json_path)
+    overwrite_result_table(quarantine, REVENUE_QUARANTINE_TABLE)
+    rollup = payments.order_revenue_rollup(rows)
     if isinstance(target, JdbcTarget):
         write_jdbc_overwrite(rollup, target)
         return rollup

@@ -187,7 +187,7 @@ def shop_orders_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_lines_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line with its check result; valid and quarantined lines saved apart.
+    """Every line with its check result; valid and quarantined lines saved apart, the latter as text.
 
     The checked rows are written once and both tables are cut from that
     copy, so the checks run a single time.
@@ -196,9 +196,9 @@ def order_lines_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         cleaning.order_lines_validation(_lines(spark, data_dir), _orders(spark, data_dir)),
         "order_lines_checked",
     )
-    overwrite_result_table(checked.where("reason IS NULL").drop("reason"), "order_lines_valid")
-    overwrite_result_table(checked.where("reason IS NOT NULL"), "order_lines_quarantine")
-    return checked
+    overwrite_result_table(checked.where("reason IS NULL").drop("reason", "text"), "order_lines_valid")
+    overwrite_result_table(checked.where("reason IS NOT NULL").select("text.*", "reason"), "order_lines_quarantine")
+    return checked.drop("text")
 
 
 def order_baskets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Runnable streaming jobs over a data folder, each from a fresh checkpoint.
 
-Every call streams one table's file of the folder from the start under a new run folder
+Every call streams one table, a file or a folder of part files, from the start under a new run folder
 inside the shared checkpoint root (``spark.checkpoint.dir``), so the
 returned result covers all rows.  Production runs pass a fixed checkpoint
 and target to the functions in :mod:`cartwise.streaming.jobs` instead, and
@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.session import checkpoint_root
-from cartwise.sources.tables import read_table
+from cartwise.sources.tables import is_folder, read_table, table_path
 from cartwise.streaming import jobs
 
 
@@ -23,11 +23,19 @@ def _run_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
     return f"{base}/checkpoint", f"{base}/result"
 
 
+def _source(spark: SparkSession, data_dir: str, name: str) -> dict[str, str | None]:
+    """Where to stream a table from: its folder of part files, or its one file in ``data_dir``."""
+    path = table_path(data_dir, name)
+    if is_folder(spark, path):
+        return {"source": path, "file_glob": None}
+    return {"source": data_dir, "file_glob": f"{name}.parquet"}
+
+
 def stream_order_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-level revenue rollup kept current over the payments stream."""
     checkpoint, target = _run_dirs(spark, "order_revenue_rollup")
     return jobs.stream_order_revenue_rollup(
-        spark, data_dir, checkpoint, target, file_glob="payments.parquet"
+        spark, checkpoint=checkpoint, target_path=target, **_source(spark, data_dir, "payments")
     )
 
 
@@ -35,7 +43,7 @@ def stream_product_reorder_counts(spark: SparkSession, data_dir: str) -> DataFra
     """Running line and reorder counts per product."""
     checkpoint, target = _run_dirs(spark, "product_reorder_counts")
     return jobs.stream_product_reorder_counts(
-        spark, data_dir, checkpoint, target, file_glob="order_lines.parquet"
+        spark, checkpoint=checkpoint, target_path=target, **_source(spark, data_dir, "order_lines")
     )
 
 
@@ -43,7 +51,7 @@ def stream_hourly_city_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly paid amount per city from the payments stream."""
     checkpoint, target = _run_dirs(spark, "hourly_city_revenue")
     return jobs.stream_hourly_city_revenue(
-        spark, data_dir, checkpoint, target, file_glob="payments.parquet"
+        spark, checkpoint=checkpoint, target_path=target, **_source(spark, data_dir, "payments")
     )
 
 
@@ -52,9 +60,8 @@ def stream_news_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint, target = _run_dirs(spark, "news_segmentation")
     return jobs.stream_news_segmentation(
         spark,
-        data_dir,
-        read_table(spark, data_dir, "lexicon"),
-        checkpoint,
-        target,
-        file_glob="news.parquet",
+        lexicon=read_table(spark, data_dir, "lexicon"),
+        checkpoint=checkpoint,
+        target_path=target,
+        **_source(spark, data_dir, "news"),
     )

@@ -22,16 +22,20 @@ def build_session(
     master: str | None = None,
     app_name: str = "cartwise",
     conf: dict[str, str] | None = None,
+    hive: bool = False,
 ) -> SparkSession:
     """Create or reuse a session with :data:`RECOMMENDED_CONF` applied.
 
-    On a cluster leave ``master`` unset so ``spark-submit`` decides.
+    On a cluster leave ``master`` unset so ``spark-submit`` decides.  ``hive``
+    reads and writes the tables of a Hive metastore.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
+    if hive:
+        builder = builder.enableHiveSupport()
     return builder.getOrCreate()
 
 

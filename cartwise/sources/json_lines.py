@@ -2,7 +2,7 @@
 
 The schema is declared, so Spark neither samples the files to infer one
 nor changes types from one export to the next.  Lines are read as text and
-parsed with ``from_json``: a line that is not a JSON object, or that has a
+parsed as variants: a line that is not a JSON object, or that has a
 field of the wrong type, keeps its text in a quarantine frame, and loaded
 rows plus quarantined lines always equal the lines read.
 """
@@ -29,45 +29,50 @@ PAYMENT_SCHEMA = T.StructType(
     ]
 )
 
-_CORRUPT = "_corrupt_record"
+# Types that a JSON value may have, as variants name them, for each column type.
+_JSON_TYPES = {
+    T.StringType: "STRING",
+    T.LongType: "BIGINT",
+    T.DoubleType: "(BIGINT|DOUBLE|FLOAT|DECIMAL.*)",
+    T.BooleanType: "BOOLEAN",
+}
 
 
-def read_json_records(
-    spark: SparkSession, path: str, schema: T.StructType = PAYMENT_SCHEMA
-) -> DataFrame:
-    """JSON lines read with a declared schema; unparseable lines are dropped.
+def parse_json_lines(lines: DataFrame, schema: T.StructType = PAYMENT_SCHEMA) -> tuple[DataFrame, DataFrame]:
+    """Typed rows of column ``line``, and a quarantine of the lines that are no record.
 
-    Use :func:`load_json_with_quarantine` where rejected lines must be kept.
+    A record is one JSON object, with white space around it at most, whose fields
+    are missing, ``null`` or of their column's own type: text is never read as a
+    number, nor a number as text.  Every line is in exactly one of the two frames.
+    ``quarantine`` has the columns ``line`` (the text as read) and ``reason``.
     """
-    return spark.read.schema(schema).option("mode", "DROPMALFORMED").json(path)
+    fields = [(f.name, f.dataType) for f in schema.fields]
+    # The parser stops after the first value.  With the line inside an object whose last
+    # field is the line's checksum, text after the record makes the whole fail or differ.
+    check = F.crc32(F.col("line").cast("binary"))
+    whole = F.concat(F.lit('{"r":'), "line", F.lit(',"end":'), check.cast("string"), F.lit("}"))
+    parsed = lines.select("line", whole.alias("whole"), check.alias("check")).select(
+        "line", "whole", "check", F.try_parse_json("whole").alias("v")
+    )
+    complete = (F.try_variant_get("v", "$.end", "bigint") == F.col("check")) & (F.size(F.json_object_keys("whole")) == 2)
+    is_object = F.schema_of_variant(F.try_variant_get("v", "$.r", "variant")).startswith("OBJECT")
+    one_object = F.coalesce(complete & is_object, F.lit(False))
+    typed = F.lit(True)
+    for name, kind in fields:
+        found = F.schema_of_variant(F.try_variant_get("v", f"$.r.{name}", "variant"))
+        typed &= F.coalesce(found.rlike(f"^({_JSON_TYPES[type(kind)]}|VOID)$"), F.lit(True))
+    checked = parsed.withColumn(
+        "reason", F.when(~one_object, F.lit("not_an_object")).when(~typed, F.lit("bad_field"))
+    )
+    values = [F.try_variant_get("v", f"$.r.{name}", kind.simpleString()).alias(name) for name, kind in fields]
+    return checked.where("reason IS NULL").select(*values), checked.where("reason IS NOT NULL").select("line", "reason")
 
 
 def load_json_with_quarantine(
     spark: SparkSession, path: str, schema: T.StructType = PAYMENT_SCHEMA
 ) -> tuple[DataFrame, DataFrame]:
-    """Parse JSON lines into typed rows and a quarantine of rejected lines.
-
-    Returns ``(rows, quarantine)``; ``quarantine`` has the columns ``line``
-    (the text as read) and ``reason``.
-    """
-    parse_schema = T.StructType(schema.fields + [T.StructField(_CORRUPT, T.StringType())])
-    parsed = spark.read.text(path).select(
-        F.col("value").alias("line"),
-        F.from_json(
-            "value",
-            parse_schema,
-            {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT},
-        ).alias("r"),
-    )
-    trimmed = F.trim(F.col("line"))
-    is_object = trimmed.startswith("{") & trimmed.endswith("}")
-    ok = is_object & F.col("r").isNotNull() & F.col(f"r.{_CORRUPT}").isNull()
-    rows = parsed.where(ok).select(*[F.col(f"r.{f.name}").alias(f.name) for f in schema.fields])
-    quarantine = parsed.where(~F.coalesce(ok, F.lit(False))).select(
-        "line",
-        F.when(~is_object, F.lit("not_an_object")).otherwise(F.lit("bad_field")).alias("reason"),
-    )
-    return rows, quarantine
+    """:func:`parse_json_lines` of the text files at ``path``."""
+    return parse_json_lines(spark.read.text(path).withColumnRenamed("value", "line"), schema)
 
 
 def with_create_ts(payments: DataFrame) -> DataFrame:

@@ -33,6 +33,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder in whatever store it names."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return store.getFileStatus(location).isDirectory()
+
+
 def attach_tables(
     spark: SparkSession, data_dir: str, names: Iterable[str] = SHOP_TABLES
 ) -> None:
