@@ -26,7 +26,7 @@ VARIANTS = 4
 #: Longer words are encoded one at a time with a heap.
 LONG_WORD = 64
 #: Characters whose words are cut together.
-CHUNK_CHARACTERS = 8 << 20
+CHUNK_CHARACTERS = 2 << 20
 
 _SPACE = "▁"  # how vocabularies write a space
 
