@@ -78,20 +78,26 @@ def _news_tokens(news: DataFrame, lexicon_bc: Broadcast, keep: list[str]) -> Dat
     )
 
 
-def _token_counts(rows: DataFrame, row_key: str, token_col: str = "tokens") -> DataFrame:
-    """Occurrences and rows containing each token, in two grouped steps."""
+def token_counts(rows: DataFrame, token_col: str = "tokens") -> DataFrame:
+    """``word, occurrences, rows``: how often a token appears, and in how many rows.
+
+    Each row sends its tokens and, marked, its distinct tokens, so that one
+    grouping by word, combined before the shuffle, gives both counts.
+    """
+    seen = F.transform(token_col, lambda t: F.struct(t.alias("word"), F.lit(1).alias("n"), F.lit(0).alias("first")))
+    distinct = F.transform(
+        F.array_distinct(token_col), lambda t: F.struct(t.alias("word"), F.lit(0).alias("n"), F.lit(1).alias("first"))
+    )
     return (
-        rows.select(row_key, F.explode(token_col).alias("word"))
-        .groupBy("word", row_key)
-        .agg(F.count(F.lit(1)).alias("n"))
+        rows.select(F.inline(F.concat(seen, distinct)))
         .groupBy("word")
-        .agg(F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("rows"))
+        .agg(F.sum("n").alias("occurrences"), F.sum("first").alias("rows"))
     )
 
 
 def news_word_counts(news: DataFrame, lexicon_bc: Broadcast) -> DataFrame:
     """Corpus frequency and document count of every segmented word."""
-    counts = _token_counts(_news_tokens(news, lexicon_bc, ["news_id"]), "news_id")
+    counts = token_counts(_news_tokens(news, lexicon_bc, []))
     return counts.withColumnRenamed("rows", "documents")
 
 
@@ -101,7 +107,7 @@ def description_word_counts(deposits: DataFrame, lexicon_bc: Broadcast) -> DataF
     tokens = spread_for_python(notes).select(
         "deposit_id", drop_short_tokens(segment_terms("description", lexicon_bc)).alias("tokens")
     )
-    return _token_counts(tokens, "deposit_id").withColumnRenamed("rows", "notes")
+    return token_counts(tokens).withColumnRenamed("rows", "notes")
 
 
 def news_label_top_words(news: DataFrame, lexicon_bc: Broadcast, k: int = 20) -> DataFrame:
@@ -180,7 +186,7 @@ def news_duplicate_sentences(news: DataFrame) -> DataFrame:
 
 def _piece_counts(news: DataFrame, lexicon_bc: Broadcast) -> DataFrame:
     pieces = segment_corpus(news, lexicon_bc)
-    return _token_counts(pieces, "news_id").withColumnRenamed("word", "piece")
+    return token_counts(pieces).withColumnRenamed("word", "piece")
 
 
 def lexicon_unknown_pieces(news: DataFrame, lexicon: DataFrame, lexicon_bc: Broadcast) -> DataFrame:
