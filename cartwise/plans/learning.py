@@ -66,7 +66,8 @@ def news_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def news_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of news texts with nearly equal word sets."""
-    return models.news_near_duplicates(_news_tokens(spark, data_dir).cache())
+    ensure_checkpoint_dir(spark)
+    return models.news_near_duplicates(_news_tokens(spark, data_dir))
 
 
 REFRESHED_TABLES = {

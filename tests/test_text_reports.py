@@ -65,9 +65,10 @@ def test_keywords(spark, words):
 
 def test_near_duplicate_texts(spark):
     base = [f"w{i}" for i in range(20)]
-    texts = [(1, base), (2, base[:19] + ["other"]), (3, [f"v{i}" for i in range(20)]), (4, base[:4]), (5, base[:4])]
+    texts = [(1, base), (2, base[:19] + ["other"]), (3, [f"v{i}" for i in range(20)]), (4, base[:4]), (5, base[:4]), (0, base[::-1])]
     got = models.news_near_duplicates(spark.createDataFrame(texts, "news_id long, tokens array<string>")).collect()
-    assert [(r[0], r[1], round(r[2], 4)) for r in got] == [(1, 2, round(19 / 21, 4))]
+    near = round(19 / 21, 4)
+    assert sorted((r[0], r[1], round(r[2], 4)) for r in got) == [(0, 1, 1.0), (0, 2, near), (1, 2, near)]
 
 
 def test_frequent_sets(spark):
