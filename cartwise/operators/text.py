@@ -133,9 +133,10 @@ def news_tfidf_keywords(news: DataFrame, lexicon_bc: Broadcast, k: int = 5) -> D
     """The ``k`` highest TF-IDF words of each news row, ties by word.
 
     The number of rows with tokens enters as a scalar subquery, so no row
-    of the corpus passes through the driver.
+    of the corpus passes through the driver.  The tokens are checkpointed,
+    so texts are segmented once.
     """
-    tokens = _news_tokens(news, lexicon_bc, ["news_id"]).where(F.size("tokens") > 0).cache()
+    tokens = _news_tokens(news, lexicon_bc, ["news_id"]).where(F.size("tokens") > 0).checkpoint()
     per_row = (
         tokens.select("news_id", F.size("tokens").alias("row_tokens"), F.explode("tokens").alias("word"))
         .groupBy("news_id", "word")

@@ -50,13 +50,14 @@ def user_behaviour_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def news_label_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted category of each test news text."""
-    return models.news_label_classifier(_news_tokens(spark, data_dir).cache())
+    ensure_checkpoint_dir(spark)
+    return models.news_label_classifier(_news_tokens(spark, data_dir).checkpoint())
 
 
 def news_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic mix of each news text."""
     ensure_checkpoint_dir(spark)
-    return models.news_topic_model(_news_tokens(spark, data_dir).cache())
+    return models.news_topic_model(_news_tokens(spark, data_dir).checkpoint())
 
 
 def news_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
