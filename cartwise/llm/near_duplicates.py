@@ -13,14 +13,20 @@ five-word shingles is at least 75 %; groups are the connected components.
 4. The full shingle sets confirm each link.  Members are first compared with
    the smallest document of their candidate group; only those that do not match
    it have all their candidate links confirmed, so large groups of near copies
-   cost a comparison per member and no link between groups is lost.
+   cost a comparison per member.  Members that most others link to, such as an
+   original with many edited copies, are then compared with the rest of the group.
+5. An exact join finds every link that is left between the components so far.  Two
+   similar sets share one of their rarest shingles, so texts that share one across
+   components are compared in full.  The steps before only save it work.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +47,9 @@ NEIGHBOURS = 2
 #: Bits of 192 by which two sketches may differ.  A pair of similarity 0.75
 #: differs in 24 on average; 44 is over four standard deviations away.
 SKETCH_BITS_APART = 44
+#: Counters that tell common shingles from rare ones, and the rows that hold them.
+COUNTERS = 1 << 21
+COUNTER_ROWS = 16
 
 _SEEDS = mix(np.arange(1, 2 * TREES * DEPTH + 1, dtype=np.uint64))
 _FLIP = (_SEEDS[: TREES * DEPTH] >> np.uint64(32)).astype(np.uint32)[:, None]
@@ -200,6 +209,126 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(_confirm, "a long, b long")
 
 
+def sets_of(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Full shingle sets of the texts whose ``doc_id`` is a ``node`` of ``nodes``."""
+    wanted = broadcast_if_small(nodes.select(F.col("node").alias("doc_id")))
+    return durable(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "node long, shingles binary"))
+
+
+def hub_links(groups: DataFrame, loose: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links of ``loose`` members to the best linked members of their candidate groups.
+
+    In each round the member with most links to loose ones is compared with all of
+    them.  A group takes part until its member finds no link that was not known.
+    """
+    found = links
+    while True:
+        ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+        degree = ends.join(loose.select(F.col("node").alias("b")), "b", "left_semi").groupBy("a").agg(F.count("*").alias("known"))
+        hubs = durable(
+            groups.join(degree, F.col("node") == F.col("a"))
+            .groupBy("component")
+            .agg(F.max(F.struct("known", (-F.col("node")).alias("minus"))).alias("top"))
+            .select("component", (-F.col("top.minus")).alias("a"), "top.known")
+        )
+        asked = loose.join(hubs, "component").where("node <> a").select("a", F.col("node").alias("b"))
+        new = durable(confirmed(asked, sets).distinct())
+        gain = new.groupBy("a").agg(F.count("*").alias("n")).join(hubs, "a").where("n > known").select("component")
+        going = durable(gain)
+        if going.isEmpty():
+            return found
+        found = found.unionByName(new)
+        settled = new.select(F.col("b").alias("node")).unionByName(hubs.select(F.col("a").alias("node")))
+        loose = durable(loose.join(going, "component", "left_semi").join(settled, "node", "left_anti").select("node", "component"))
+
+
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(COUNTERS, dtype=np.int64)
+    for batch in batches:
+        texts = utf8(batch.column(0))
+        for start, stop in chunks(texts):
+            hashes, at = word_hashes(texts[start:stop])
+            found = [shingle_set(hashes[at[i] : at[i + 1]], SHINGLE_WORDS) for i in range(stop - start)]
+            counts += np.bincount(_counter(np.concatenate(found)), minlength=COUNTERS)
+    parts = [zlib.compress(part.tobytes(), 1) for part in np.split(counts, COUNTER_ROWS)]
+    yield pa.RecordBatch.from_arrays([pa.array(range(COUNTER_ROWS), pa.int32()), pa.array(parts, pa.binary())], names=["part", "counts"])
+
+
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def _add_up(sent: pd.DataFrame) -> pd.DataFrame:
+    total = np.zeros(COUNTERS // COUNTER_ROWS, dtype=np.int64)
+    for counts in sent["counts"]:
+        total += np.frombuffer(zlib.decompress(counts), dtype=np.int64)
+    return pd.DataFrame({"part": sent["part"][:1], "counts": [np.log2(total + 1).astype(np.uint8).tobytes()]})
+
+
+def commonness(texts: DataFrame) -> np.ndarray:
+    """For each counter the magnitude of the number of texts with its shingles.
+
+    It orders shingles from rare to common.  The exact join is right for any order;
+    this one keeps passages that many texts share from pairing all of them.
+    """
+    kind = "part int, counts binary"
+    rows = texts.select("text").mapInArrow(_tally, kind).groupBy("part").applyInPandas(_add_up, kind).collect()
+    held = {r.part: np.frombuffer(r.counts, dtype=np.uint8) for r in rows}
+    return np.concatenate([held[part] for part in sorted(held)]) if held else np.zeros(COUNTERS, dtype=np.uint8)
+
+
+_RARE = "token long, node long, component long, n long, rest long"
+
+
+def _rarest(common: np.ndarray) -> Callable:
+    """The rarest shingles of each text; two similar texts have one of them in common.
+
+    ``rest`` is the number of the text's shingles that are more common.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = utf8(batch.column(2))
+            for start, stop in chunks(texts):
+                hashes, at = word_hashes(texts[start:stop])
+                tokens, sizes = [], []
+                for i in range(stop - start):
+                    found = shingle_set(hashes[at[i] : at[i + 1]], SHINGLE_WORDS)
+                    first = len(found) * (100 - SIMILAR_PERCENT) // 100 + 1
+                    tokens.append(found[np.argsort(common[_counter(found)], kind="stable")[:first]])
+                    sizes.append(len(found))
+                taken = np.array([len(t) for t in tokens])
+                text = np.repeat(np.arange(stop - start), taken)
+                n = np.array(sizes)[text]
+                place = np.arange(len(text)) - np.repeat(np.cumsum(taken) - taken, taken)
+                ids, components = (batch.column(c).slice(start, stop - start).to_numpy(zero_copy_only=False)[text] for c in (0, 1))
+                columns = (np.concatenate(tokens).view(np.int64), ids, components, n, n - place - 1)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["token", "node", "component", "n", "rest"])
+
+    return run
+
+
+def links_across(texts: DataFrame, components: DataFrame) -> DataFrame:
+    """All links ``a, b`` between texts of different ``components`` (``doc_id, component``)."""
+    known = texts.join(broadcast_if_small(components), "doc_id").select("doc_id", "component", "text")
+    rare = known.mapInArrow(_rarest(commonness(texts)), _RARE)
+    ends = rare.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    shared = durable(ends.where("low < high").select("token"))
+    held = durable(rare.join(broadcast_if_small(shared), "token"))
+    left, right = (held.select("token", *(F.col(c).alias(f"{side}_{c}") for c in held.columns[1:])) for side in "lr")
+    together = 100 + SIMILAR_PERCENT
+    pairs = durable(
+        left.join(right, "token")
+        .where("l_component < r_component")
+        .where(f"100 * least(l_n, r_n) >= {SIMILAR_PERCENT} * greatest(l_n, r_n)")
+        .where(f"{together} * (1 + least(l_rest, r_rest)) >= {SIMILAR_PERCENT} * (l_n + r_n)")
+        .select(F.col("l_node").alias("a"), F.col("r_node").alias("b"))
+        .distinct()
+    )
+    nodes = durable(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    return durable(confirmed(pairs, sets_of(texts, nodes)))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: its number of shingles and its group.
 
@@ -219,23 +348,26 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     pairs = durable(candidate_pairs(heads))
     groups = durable(connected_components(pairs))
-    wanted = broadcast_if_small(groups.select(F.col("node").alias("doc_id")))
-    sets = durable(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "node long, shingles binary"))
+    sets = sets_of(texts, groups)
 
     to_head = durable(
         confirmed(groups.where("node <> component").select(F.col("component").alias("a"), F.col("node").alias("b")), sets)
     )
     settled = to_head.select(F.col("b").alias("node")).unionByName(groups.where("node = component").select("node")).distinct()
-    loose = groups.select("node").join(settled, "node", "left_anti")
+    loose = durable(groups.join(settled, "node", "left_anti").select("node", "component"))
     open_pairs = (
         pairs.join(loose.select(F.col("node").alias("a"), F.lit(True).alias("a_loose")), "a", "left")
         .join(loose.select(F.col("node").alias("b"), F.lit(True).alias("b_loose")), "b", "left")
         .where("a_loose OR b_loose")
         .select("a", "b")
     )
-    links = to_head.unionByName(confirmed(open_pairs, sets))
+    links = hub_links(groups, loose, durable(to_head.unionByName(confirmed(open_pairs, sets))), sets)
     repeated = same_set.groupBy("doc_id").agg(F.min("head").alias("a"), F.max("head").alias("b")).where("a <> b")
     found = connected_components(links.unionByName(repeated.select("a", "b")))
+    so_far = heads.select("doc_id").distinct().join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    across = links_across(texts, durable(so_far.select("doc_id", F.coalesce("component", "doc_id").alias("component"))))
+    if not across.isEmpty():
+        found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(across))
 
     heads_to = same_set.groupBy("doc_id").agg(F.min("head").alias("head")).join(
         found.withColumnRenamed("node", "head"), "head", "left"
