@@ -1,8 +1,10 @@
 """Encoding texts with a SentencePiece merge vocabulary, with keyed dropout.
 
 Encoding starts from single characters and keeps joining the neighbours whose
-union has the best score.  With dropout, a keyed hash rules out some unions, so
-that equal words are cut in several ways; decoding gives the same text for all.
+union has the best score.  With dropout, a keyed hash rules out some unions at each
+occurrence of a word on its own; decoding gives the same text for all cuts.  An
+occurrence that loses none of the unions of the usual cut has that cut, so these
+share the work and only the others are cut one by one.
 """
 
 from __future__ import annotations
@@ -21,8 +23,6 @@ from pyspark.sql import functions as F
 from cartwise.llm.words import mix
 
 DROPOUT = 0.1
-#: Ways in which a word is cut at most; each occurrence hashes to one of them.
-VARIANTS = 4
 #: Longer words are encoded one at a time with a heap.
 LONG_WORD = 64
 #: Characters whose words are cut together.
@@ -92,14 +92,16 @@ class PieceCodec:
             joins &= chance >= np.uint64(_threshold(dropout))
         return self._union[at], np.where(joins, self._score[at], -np.inf)
 
-    def _short(self, symbol: np.ndarray, key: np.ndarray, dropout: float) -> np.ndarray:
+    def _short(self, symbol: np.ndarray, key: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Joins neighbours in many words at once, the best two of each word a round.
 
         ``symbol`` has a row for each word, filled up with -1, and so has the result.
+        With it come the row and the span of characters of every union made.
         """
         n, width = symbol.shape
         start = np.tile(np.arange(width + 1), (n, 1))
         out, row = np.full((n, width), -1, dtype=np.int64), np.arange(n)
+        rows, spans = [row[:0]], [row[:0]]
         union, score = self._unions(symbol[:, :-1], symbol[:, 1:], key[:, None], start[:, :-2], start[:, 2:], dropout)
         while len(row) and score.shape[1]:
             best = score.argmax(axis=1)
@@ -111,6 +113,8 @@ class PieceCodec:
                 here = here[: len(row)]
                 if not len(row):
                     break
+            rows.append(row)
+            spans.append(start[here, best] << 32 | start[here, best + 2])
             symbol[here, best] = union[here, best]
             symbol, start = _without(best + 1, symbol, start)
             union, score = _without(best, union, score)
@@ -121,7 +125,7 @@ class PieceCodec:
                     symbol[w, at], symbol[w, at + 1], key[w], start[w, at], start[w, at + 2], dropout
                 )
         out[row, : symbol.shape[1]] = symbol
-        return out
+        return out, np.concatenate(rows), np.concatenate(spans)
 
     def _long(self, symbol: np.ndarray, key: int, dropout: float) -> np.ndarray:
         """The same for one word of any length, with an agenda of neighbours."""
@@ -151,24 +155,31 @@ class PieceCodec:
             add(i)
         return np.array([s for s, g in zip(symbols, gone) if not g], dtype=np.int64)
 
-    def _cut(self, words: list[str], variant: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
-        """Piece ids of all words in order, and where each word's start."""
+    def _cut(self, words: list[str], key: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Piece ids of all words in order, and where each word's start.
+
+        With them come the word and the span of every union in words of up to
+        ``LONG_WORD`` characters, by word.
+        """
+        if not words:
+            none = np.empty(0, dtype=np.int64)
+            return none.astype(np.int32), np.zeros(1, dtype=np.int64), none, none
         points = np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.int32).astype(np.int64)
         at = np.searchsorted(self._character, points)
         symbol = np.where(self._character[at] == points, self._symbol[at], -2 - points)
         length = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
         first = np.cumsum(length) - length
-        inside = np.arange(len(points)) - np.repeat(first, length)
-        letters = mix((points | (inside << 32)).astype(np.uint64))
-        key = mix(np.add.reduceat(letters, first) + variant.astype(np.uint64))
 
         found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        joined, spans = [first[:0]], [first[:0]]
         for low, high in ((0, 4), (4, 8), (8, 12), (12, 20), (20, 36), (36, LONG_WORD)):
             chosen = np.flatnonzero((length > low) & (length <= high))
             for i in range(0, len(chosen), 20_000):
                 w = chosen[i : i + 20_000]
                 cells = np.minimum(first[w][:, None] + np.arange(high), len(symbol) - 1)
-                pieces = self._short(np.where(np.arange(high) < length[w][:, None], symbol[cells], -1), key[w], dropout)
+                pieces, row, span = self._short(np.where(np.arange(high) < length[w][:, None], symbol[cells], -1), key[w], dropout)
+                joined.append(w[row])
+                spans.append(span)
                 found.append((w, (pieces != -1).sum(axis=1), pieces[pieces != -1]))
         for k in np.flatnonzero(length > LONG_WORD):
             pieces = self._long(symbol[first[k] : first[k] + length[k]], int(key[k]), dropout)
@@ -185,7 +196,8 @@ class PieceCodec:
         spelled = point[~plain].astype(np.int32).tobytes().decode("utf-32-le").encode()
         ids[np.repeat(~plain, width)] = self._byte[np.frombuffer(spelled, dtype=np.uint8)]
         starts = np.concatenate([[0], np.cumsum(np.bincount(owner, width, minlength=len(words)).astype(np.int64))])
-        return ids.astype(np.int32), starts
+        by_word = np.argsort(np.concatenate(joined), kind="stable")
+        return ids.astype(np.int32), starts, np.concatenate(joined)[by_word], np.concatenate(spans)[by_word]
 
     def encode(self, texts: list[str], keys: np.ndarray | None = None, dropout: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts in order, and where each text's start.
@@ -204,13 +216,20 @@ class PieceCodec:
         if not len(number):
             return np.empty(0, dtype=np.int32), np.zeros(len(texts) + 1, dtype=np.int64)
         document = np.repeat(np.arange(len(texts)), sizes)
-        way = np.zeros(len(number), dtype=np.int64)
+        words, place = list(numbers), number
         if dropout and keys is not None:
             inside = np.arange(len(number)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            way = (mix(mix(keys.astype(np.uint64))[document] + inside.astype(np.uint64)) % np.uint64(VARIANTS)).astype(np.int64)
-        cut, place = np.unique(number * VARIANTS + way, return_inverse=True)
-        words = list(numbers)
-        ids, starts = self._cut([words[c] for c in (cut // VARIANTS).tolist()], cut % VARIANTS, dropout)
+            key = mix(mix(keys.astype(np.uint64))[document] + inside.astype(np.uint64))
+            short = np.fromiter(map(len, words), dtype=np.int64, count=len(words)) <= LONG_WORD
+            usual = [w for w, s in zip(words, short.tolist()) if s]
+            ids, starts, joined, spans = self._cut(usual, np.zeros(len(usual), dtype=np.uint64), 0.0)
+            place = np.where(short, np.cumsum(short) - 1, -1)[number]
+            own = np.flatnonzero((place < 0) | _loses_union(place, key, np.bincount(joined, minlength=len(usual) + 1), spans, dropout))
+            others, after, _, _ = self._cut([words[n] for n in number[own].tolist()], key[own], dropout)
+            place[own] = len(usual) + np.arange(len(own))
+            ids, starts = np.concatenate([ids, others]), np.concatenate([starts, starts[-1] + after[1:]])
+        else:
+            ids, starts, _, _ = self._cut(words, np.zeros(len(words), dtype=np.uint64), 0.0)
         count = np.diff(starts)[place]
         at = np.cumsum(count)
         out = ids[np.repeat(starts[place] - at + count, count) + np.arange(at[-1])]
@@ -221,6 +240,19 @@ class PieceCodec:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode(errors="replace")[1:]
 
 
+def _loses_union(word: np.ndarray, key: np.ndarray, unions: np.ndarray, spans: np.ndarray, dropout: float) -> np.ndarray:
+    """Whether dropout rules out one of the ``spans`` of the ``word`` at each occurrence.
+
+    ``unions`` counts the spans of each word; the last count is that of word -1.
+    """
+    n = unions[word]
+    occurrence = np.repeat(np.arange(len(word)), n)
+    first = (np.cumsum(unions) - unions)[word]
+    at = np.arange(len(occurrence)) - np.repeat(np.cumsum(n) - n - first, n)
+    lost = mix(key[occurrence] ^ spans[at].astype(np.uint64)) < np.uint64(_threshold(dropout))
+    return np.bincount(occurrence[lost], minlength=len(word)) > 0
+
+
 def _without(column: np.ndarray, *tables: np.ndarray) -> list[np.ndarray]:
     """The tables with one column less: each row loses its own ``column``."""
     out = []
@@ -252,7 +284,8 @@ def _encode(model: bytes, dropout: float, seed: int) -> Callable:
         codec = _codec(model)
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
-            keys = batch.column(0).fill_null(-1).to_numpy(zero_copy_only=False).astype(np.uint64) + np.uint64(seed)
+            ids, copies = (batch.column(c).fill_null(-1).to_numpy(zero_copy_only=False).astype(np.uint64) for c in (0, 2))
+            keys = mix(mix(ids + np.uint64(1)) + copies) + np.uint64(seed % 2**64)
             start = size = 0
             for i, text in enumerate(texts):
                 size += len(text)
@@ -275,13 +308,15 @@ def _encode(model: bytes, dropout: float, seed: int) -> Callable:
     return run
 
 
-def encode_documents(docs: DataFrame, model: bytes, dropout: float = DROPOUT, seed: int = 0) -> DataFrame:
+def encode_documents(docs: DataFrame, model: bytes, dropout: float = DROPOUT, seed: int = 0, copy: str | None = None) -> DataFrame:
     """``doc_id, pieces, n_pieces, restored`` for every row of ``docs``.
 
     ``model`` is the content of a vocabulary file.  ``restored`` says that decoding
-    the pieces gave the text again.  NULL and empty texts have no pieces.  The cut
-    depends on ``doc_id`` and ``seed`` only, so repeated rows are cut alike; rows
-    without an id share one key.  Other columns are ignored.
+    the pieces gave the text again.  NULL and empty texts have no pieces.  The cut of
+    a word depends on ``doc_id``, its place in the text, ``seed`` and the number in
+    the column ``copy``, which tells copies of a document apart; rows without an id
+    share one key.  Other columns are ignored.
     """
-    read = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    number = F.col(copy).cast("long") if copy else F.lit(0).cast("long")
+    read = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", number.alias("copy"))
     return read.mapInArrow(_encode(model, dropout, seed), "doc_id long, pieces array<int>, n_pieces long, restored boolean")

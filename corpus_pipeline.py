@@ -3,7 +3,8 @@
 ``run(spark, data_dir)`` applies :data:`STAGES` to the table ``documents``.  Each
 stage is written as Parquet under the shared checkpoint folder and read again by
 the next one, so a lost executor costs part of one stage at most.  All stages but
-the last return the columns of ``documents`` and drop any others.
+the last return the columns of ``documents`` and drop any others; the mix adds the
+number of each ``copy``, so that copies are cut into different pieces.
 """
 
 from __future__ import annotations
@@ -72,12 +73,12 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     plan = mix_sources(keyed.select(F.col("key").alias("doc_id"), "text", "source")).where("copies > 0")
     copies = durable(plan.groupBy(F.col("doc_id").alias("key")).agg(F.max("copies").cast("int").alias("copies")))
     taken = keyed.join(broadcast_if_small(copies), "key")
-    return taken.select(*COLUMNS, F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).select(*COLUMNS)
+    return taken.select(*COLUMNS, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cuts every document into pieces, with dropout."""
-    return encode_documents(docs, piece_model())
+    return encode_documents(docs, piece_model(), copy="copy" if "copy" in docs.columns else None)
 
 
 STAGES = [

@@ -48,6 +48,19 @@ def test_pieces_come_back_and_match_the_library(spark):
     assert len(ways) > 1
 
 
+def test_dropout_cuts_each_occurrence_on_its_own(spark):
+    codec = PieceCodec(piece_model())
+    word = " international"
+    ids, at = codec.encode([word * 4000, word * 4000], np.array([1, 2]), 0.1)
+    assert [codec.decode(ids[a:b].tolist()) for a, b in zip(at, at[1:])] == [word * 4000] * 2
+    alone = {tuple(codec.encode([word[1:]], np.array([k]), 0.1)[0]) for k in range(400)}
+    assert len(alone) > 4
+    assert ids[: at[1]].tolist() != ids[at[1] :].tolist()
+    copies = spark.createDataFrame([(1, word * 50, c) for c in (1, 2)], "doc_id long, text string, copy int")
+    cuts = [{tuple(r.pieces) for r in encode_documents(copies, piece_model(), seed=s, copy="copy").collect()} for s in (0, 1)]
+    assert len(cuts[0] | cuts[1]) == 4
+
+
 def test_quality_of_clear_cases():
     good = [f"the cat number {i} sat on the mat and looked at the moon ".encode() * 8 for i in range(60)]
     bad = [f"$$$ {i} ### *** %%% &&& ".encode() * 20 for i in range(60)]
