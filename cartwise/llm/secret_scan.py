@@ -3,8 +3,8 @@
 Three kinds of spans always count: values assigned to a name like ``password``,
 cloud access keys and long hexadecimal strings.  Other long mixed strings are
 only candidates.  The values of all of them are hashed and counted over the whole
-corpus by distinct owners and documents: a value that many owners have is a
-copied example, one that stays with few owners looks like a live credential.
+corpus by distinct owners and documents: a value that many owners or many documents
+have is a copied example, one that stays with few of both looks like a live credential.
 Candidates that look live are added as spans of kind ``owned``.
 """
 
@@ -25,6 +25,8 @@ LONG = r"[A-Za-z0-9+/_-]{20,}"
 SHORTEST_ASSIGNED = 12
 #: A value that more owners than this have is a copied example.
 MOST_OWNERS = 2
+#: So is a value in more documents than this, even if they all have one owner.
+MOST_DOCUMENTS = 5
 
 _SPAN = "array<struct<start:int,kind:int,stop:int,value:bigint>>"
 
@@ -83,7 +85,9 @@ def _listing(spans: Column) -> Column:
     )
 
 
-def scan_secrets(docs: DataFrame, owner: str = "source", most_owners: int = MOST_OWNERS) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, owner: str = "source", most_owners: int = MOST_OWNERS, most_documents: int = MOST_DOCUMENTS
+) -> DataFrame:
     """One row per row of ``docs`` with its secrets.
 
     Returns ``doc_id, n_assign, n_access, n_hex, base_sha256, spans, n_owned,
@@ -91,7 +95,8 @@ def scan_secrets(docs: DataFrame, owner: str = "source", most_owners: int = MOST
     listing of all spans, the number of added spans, the number of certain spans
     whose value is a copied example, and the other spans as an array.  A NULL text is
     empty; a NULL owner is an owner of its own.  A repeated row has the same
-    spans as the first and adds no owner.  Other columns are ignored.
+    spans as the first and adds no owner and no document; each row without a
+    ``doc_id`` is a document.  Other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
     read = durable(
@@ -104,13 +109,13 @@ def scan_secrets(docs: DataFrame, owner: str = "source", most_owners: int = MOST
         )
     )
     free = F.filter("more", lambda m: ~F.exists("base", lambda b: (b["start"] < m["stop"]) & (m["start"] < b["stop"])))
-    spans = read.select("row", "owner", F.explode(F.concat("base", free)).alias("span"))
+    document = F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.col("row")).alias("row")).alias("document")
+    spans = read.select("row", "owner", document, F.explode(F.concat("base", free)).alias("span"))
+    # Distinct owners and documents are grouped first and counted then, so a value in many spreads over tasks.
     held = (
-        spans.groupBy(F.col("span.value").alias("value"), "owner")
-        .agg(F.count("*").alias("times"))
-        .groupBy("value")
-        .agg(F.count("*").alias("owners"))
-        .where(F.col("owners") <= most_owners)
+        spans.groupBy(F.col("span.value").alias("value"))
+        .agg(F.count_distinct(F.struct("owner")).alias("owners"), F.count_distinct("document").alias("documents"))
+        .where((F.col("owners") <= most_owners) & (F.col("documents") <= most_documents))
         .select("value", F.lit(True).alias("live"))
     )
     judged = (
