@@ -89,10 +89,12 @@ def _pair_counts(items: DataFrame, frequent: DataFrame, min_orders: int) -> Data
 
     A basket is expanded in blocks of :data:`PAIR_BLOCK` products, each paired with
     the products that follow it, so a huge basket never stands as one list of pairs.
+    The blocks are dealt out before that, so its pairs are made in many tasks.  Lines
+    without an order id share no basket.
     """
-    kept = items.join(frequent.select("product_id"), "product_id", "left_semi")
+    kept = items.where("order_id IS NOT NULL").join(frequent.select("product_id"), "product_id", "left_semi")
     baskets = kept.groupBy("order_id").agg(F.sort_array(F.collect_list("product_id")).alias("ps")).where(F.size("ps") > 1)
-    blocks = baskets.select("ps", F.explode(F.sequence(F.lit(0), F.floor((F.size("ps") - 1) / PAIR_BLOCK).cast("int"))).alias("b"))
+    blocks = baskets.select("order_id", "ps", F.explode(F.sequence(F.lit(0), F.floor((F.size("ps") - 1) / PAIR_BLOCK).cast("int"))).alias("b")).repartition("order_id", "b")
     left = F.slice("ps", F.col("b") * PAIR_BLOCK + 1, PAIR_BLOCK)
     return (
         blocks.select("ps", "b", F.posexplode(left).alias("i", "product_a"))

@@ -85,3 +85,12 @@ def test_order_line_reasons_and_their_texts(spark):
     got = cleaning.order_lines_validation(lines, spark.createDataFrame([("1",)], "order_id string")).collect()
     want = [(rows[0], None), (rows[1], "duplicate"), (rows[2], "header"), (rows[3], "orphan"), (rows[4], "bad_product"), (rows[5], "bad_flag")]
     assert sorted(((tuple(r.text), r.reason) for r in got), key=str) == sorted(want, key=str)
+
+
+def test_lines_without_an_order_make_no_pairs(spark):
+    from cartwise.operators.baskets import product_pair_cooccurrence
+
+    rows = [(o, p) for o in ("1", "2", None) for p in ("a", "b")] + [("3", f"p{i}") for i in range(200)] + [(None, "c")]
+    got = product_pair_cooccurrence(spark.createDataFrame(rows, "order_id string, product_id string"), 1).collect()
+    assert {r.orders for r in got if r.product_a == "a"} == {2}
+    assert len(got) == 1 + 200 * 199 // 2
