@@ -8,8 +8,11 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwise.llm.filter_audit import audit_filters
 from cartwise.llm.fingerprints import fingerprint_documents
 from cartwise.llm.language_model import score_texts
+from cartwise.llm.line_rules import clean_lines
+from cartwise.llm.merkle import lower_cased_third, verify_rows
 from cartwise.llm.near_duplicates import near_duplicate_groups
 from cartwise.llm.page_text import extract_articles
 from cartwise.llm.piece_codec import encode_documents
@@ -83,3 +86,18 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     return extract_articles(read_table(spark, data_dir, "pages"))
+
+
+def filter_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each quality filter removes in every order of filters, for each source."""
+    return audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def document_line_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict of the line rules on every document, without its text."""
+    return clean_lines(read_table(spark, data_dir, "documents"), with_text=False)
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proofs of all documents, checked against a copy in which some lost their capitals."""
+    return verify_rows(read_table(spark, data_dir, "documents"), lower_cased_third())

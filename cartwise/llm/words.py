@@ -66,14 +66,16 @@ def chunks(texts: list[bytes | None], max_bytes: int = CHUNK_BYTES) -> Iterator[
         yield start, len(texts)
 
 
-def word_hashes(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[bytes | None], fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of ``texts`` in order, and where each text's words start.
 
     The second array has one entry more than ``texts``.  Each hash is a
     polynomial in the word's bytes, taken from one running sum over the
-    joined texts.
+    joined texts.  Without ``fold_case`` capitals differ from small letters.
     """
-    joined = b"\n".join([b"", *(t or b"" for t in texts), b""]).translate(LOWER)
+    joined = b"\n".join([b"", *(t or b"" for t in texts), b""])
+    if fold_case:
+        joined = joined.translate(LOWER)
     data = np.frombuffer(joined, dtype=np.uint8)
     white = _WHITE[data]
     starts = np.flatnonzero(white[:-1] & ~white[1:]) + 1
