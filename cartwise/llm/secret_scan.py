@@ -3,7 +3,7 @@
 Three kinds of spans always count: values assigned to a name like ``password``,
 cloud access keys and long hexadecimal strings.  Other long mixed strings are
 only candidates.  The values of all of them are hashed and counted over the whole
-corpus by distinct owners and documents: a value that many owners or many documents
+corpus by distinct owners and texts: a value that many owners or many different texts
 have is a copied example, one that stays with few of both looks like a live credential.
 Candidates that look live are added as spans of kind ``owned``.
 """
@@ -25,8 +25,10 @@ LONG = r"[A-Za-z0-9+/_-]{20,}"
 SHORTEST_ASSIGNED = 12
 #: A value that more owners than this have is a copied example.
 MOST_OWNERS = 2
-#: So is a value in more documents than this, even if they all have one owner.
-MOST_DOCUMENTS = 5
+#: So is a value in more different texts than this, even if they all have one owner.
+MOST_TEXTS = 5
+#: Matches of a text that are listed at a time, so that long lists are not copied for each.
+BLOCK = 256
 
 _SPAN = "array<struct<start:int,kind:int,stop:int,value:bigint>>"
 
@@ -42,8 +44,6 @@ def _spans(text: Column, pattern: str, kind: int, keep) -> Column:
     """
 
     def place(found: Column, between: Column) -> Column:
-        start = F.struct(F.lit(0).alias("at"), _no_spans().alias("spans"))
-
         def add(state: Column, i: Column) -> Column:
             begin = state["at"] + F.length(between[i])
             end = begin + F.length(found[i])
@@ -52,7 +52,13 @@ def _spans(text: Column, pattern: str, kind: int, keep) -> Column:
             spans = F.when(keep(found[i]), F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
             return F.struct(end.alias("at"), spans.cast(_SPAN).alias("spans"))
 
-        return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), start, add, lambda s: s["spans"])
+        def add_block(state: Column, first: Column) -> Column:
+            places = F.sequence(first, F.least(first + BLOCK, F.size(found)) - 1)
+            listed = F.aggregate(places, F.struct(state["at"].alias("at"), _no_spans().alias("spans")), add)
+            return bind(listed, lambda s: F.struct(s["at"].alias("at"), F.concat(state["blocks"], F.array(s["spans"])).alias("blocks")))
+
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("blocks"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1, F.lit(BLOCK)), start, add_block, lambda s: F.flatten(s["blocks"]))
 
     located = bind(
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
@@ -86,7 +92,7 @@ def _listing(spans: Column) -> Column:
 
 
 def scan_secrets(
-    docs: DataFrame, owner: str = "source", most_owners: int = MOST_OWNERS, most_documents: int = MOST_DOCUMENTS
+    docs: DataFrame, owner: str = "source", most_owners: int = MOST_OWNERS, most_texts: int = MOST_TEXTS
 ) -> DataFrame:
     """One row per row of ``docs`` with its secrets.
 
@@ -94,9 +100,8 @@ def scan_secrets(
     n_copied, live``: counts of the certain kinds, a digest of their listing, the
     listing of all spans, the number of added spans, the number of certain spans
     whose value is a copied example, and the other spans as an array.  A NULL text is
-    empty; a NULL owner is an owner of its own.  A repeated row has the same
-    spans as the first and adds no owner and no document; each row without a
-    ``doc_id`` is a document.  Other columns are ignored.
+    empty; a NULL owner is an owner of its own.  A copy of a text has the same
+    spans and adds at most an owner.  Other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
     read = durable(
@@ -104,18 +109,18 @@ def scan_secrets(
             F.monotonically_increasing_id().alias("row"),
             "doc_id",
             "owner",
+            F.xxhash64("text").alias("copy_of"),
             base_spans(F.col("text")).alias("base"),
             candidate_spans(F.col("text")).alias("more"),
         )
     )
     free = F.filter("more", lambda m: ~F.exists("base", lambda b: (b["start"] < m["stop"]) & (m["start"] < b["stop"])))
-    document = F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.col("row")).alias("row")).alias("document")
-    spans = read.select("row", "owner", document, F.explode(F.concat("base", free)).alias("span"))
-    # Distinct owners and documents are grouped first and counted then, so a value in many spreads over tasks.
+    spans = read.select("row", "owner", "copy_of", F.explode(F.concat("base", free)).alias("span"))
+    # Distinct owners and texts are grouped first and counted then, so a value in many spreads over tasks.
     held = (
         spans.groupBy(F.col("span.value").alias("value"))
-        .agg(F.count_distinct(F.struct("owner")).alias("owners"), F.count_distinct("document").alias("documents"))
-        .where((F.col("owners") <= most_owners) & (F.col("documents") <= most_documents))
+        .agg(F.count_distinct(F.struct("owner")).alias("owners"), F.count_distinct("copy_of").alias("texts"))
+        .where((F.col("owners") <= most_owners) & (F.col("texts") <= most_texts))
         .select("value", F.lit(True).alias("live"))
     )
     judged = (
