@@ -54,3 +54,9 @@ def local_datetime_or_date(c: ColumnOrName) -> Column:
         F.when(c.rlike(DATE_TIME), _local_timestamp(c, "yyyy-MM-dd HH:mm:ss"))
         .when(c.rlike(DATE_ONLY), _local_timestamp(c, "yyyy-MM-dd"))
     )
+
+
+def utc_instant(c: ColumnOrName) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` text as the instant it names in UTC; anything else NULL."""
+    c = _col(c)
+    return F.when(c.rlike(DATE_TIME), F.try_to_timestamp(F.concat(c, F.lit("+00:00")), F.lit("yyyy-MM-dd HH:mm:ssXXX")))

@@ -313,8 +313,8 @@ def deposit_refund_status_summary(deposits: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the reports above.
-_DEDUPED = "(SELECT DISTINCT ON (orderId) * FROM payments)"
-_DAY = (
+DEDUPED_SQL = "(SELECT DISTINCT ON (orderId) * FROM payments)"
+DAY_SQL = (
     "CASE WHEN regexp_matches(createTime, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') "
     "THEN TRY_STRPTIME(substr(createTime, 1, 10), '%Y-%m-%d')::DATE END"
 )
@@ -330,7 +330,7 @@ SELECT area, memberType, sum(price) AS amount FROM member_orders GROUP BY ROLLUP
 ORDER_REVENUE_CUBE_SQL = f"""
 SELECT (grouping(year) * 4 + grouping(cityName) * 2 + grouping(status))::INT AS level,
        year, cityName, status, sum(needPayAmount) AS amount, count(*) AS records
-FROM (SELECT year({_DAY})::INT AS year, cityName, status, needPayAmount FROM payments)
+FROM (SELECT year({DAY_SQL})::INT AS year, cityName, status, needPayAmount FROM payments)
 GROUP BY CUBE (year, cityName, status)
 """
 
@@ -339,13 +339,13 @@ SELECT cityName,
        {", ".join(f"sum(needPayAmount) FILTER (WHERE status = {s}) AS status_{s}" for s in STATUS_CODES)},
        sum(needPayAmount) FILTER (WHERE status IS NULL) AS status_missing,
        sum(needPayAmount) AS total
-FROM {_DEDUPED} GROUP BY cityName
+FROM {DEDUPED_SQL} GROUP BY cityName
 """
 
 AREA_TOP_REVENUE_SQL = f"""
 SELECT cityName, rank::INT AS rank, areaName, paid_amount
 FROM (SELECT *, row_number() OVER (PARTITION BY cityName ORDER BY paid_amount DESC, areaName) AS rank
-      FROM (SELECT cityName, areaName, sum(needPayAmount) AS paid_amount FROM {_DEDUPED}
+      FROM (SELECT cityName, areaName, sum(needPayAmount) AS paid_amount FROM {DEDUPED_SQL}
             WHERE status = 1 AND cityName IS NOT NULL AND areaName IS NOT NULL
               AND needPayAmount IS NOT NULL
             GROUP BY cityName, areaName))
@@ -353,9 +353,9 @@ WHERE rank <= 3
 """
 
 DAILY_CITY_REVENUE_SQL = f"""
-SELECT {_DAY} AS day, cityName, count(*) AS orders,
+SELECT {DAY_SQL} AS day, cityName, count(*) AS orders,
        count(*) FILTER (WHERE status = 1) AS paid_orders, sum(needPayAmount) AS amount
-FROM {_DEDUPED} GROUP BY 1, 2
+FROM {DEDUPED_SQL} GROUP BY 1, 2
 """
 
 MONTHLY_CITY_RUNNING_REVENUE_SQL = f"""
@@ -363,7 +363,7 @@ SELECT cityName, month, paid_amount,
        sum(paid_amount) OVER (PARTITION BY cityName ORDER BY month
                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_amount
 FROM (SELECT cityName, date_trunc('month', d)::DATE AS month, sum(needPayAmount) AS paid_amount
-      FROM (SELECT cityName, needPayAmount, {_DAY} AS d FROM {_DEDUPED}
+      FROM (SELECT cityName, needPayAmount, {DAY_SQL} AS d FROM {DEDUPED_SQL}
             WHERE status = 1 AND cityName IS NOT NULL AND needPayAmount IS NOT NULL)
       WHERE d IS NOT NULL GROUP BY 1, 2)
 """
@@ -373,13 +373,13 @@ SELECT c::DATE AS day, count(*) AS records,
        count(*) FILTER (WHERE date_diff('second', c, u) > 86400) AS late_records,
        max(date_diff('second', c, u)) / 3600.0 AS max_delay_hours
 FROM (SELECT {_DATETIME.format(c="createTime")} AS c, {_DATETIME.format(c="updateTime")} AS u
-      FROM {_DEDUPED})
+      FROM {DEDUPED_SQL})
 WHERE c IS NOT NULL AND u IS NOT NULL GROUP BY 1
 """
 
 PAYMENT_USER_COHORTS_SQL = f"""
-WITH um AS (SELECT DISTINCT userId, date_trunc('month', {_DAY})::DATE AS month
-            FROM {_DEDUPED} WHERE status = 1 AND {_DAY} IS NOT NULL),
+WITH um AS (SELECT DISTINCT userId, date_trunc('month', {DAY_SQL})::DATE AS month
+            FROM {DEDUPED_SQL} WHERE status = 1 AND {DAY_SQL} IS NOT NULL),
      c AS (SELECT userId, month, min(month) OVER (PARTITION BY userId) AS cohort FROM um),
      a AS (SELECT cohort, date_diff('month', cohort, month)::INT AS months_since,
                   count(*) AS active_users FROM c GROUP BY 1, 2),
@@ -391,7 +391,7 @@ FROM a JOIN s ON a.cohort = s.cohort
 USER_PAYMENT_DEPOSIT_SUMMARY_SQL = f"""
 WITH a AS (SELECT userId AS user_id, count(*) AS payments,
                   sum(needPayAmount) FILTER (WHERE status = 1) AS paid_amount
-           FROM {_DEDUPED} GROUP BY 1),
+           FROM {DEDUPED_SQL} GROUP BY 1),
      d AS (SELECT user_id, count(*) AS deposits, sum(deposit_amount) AS deposit_amount,
                   count(*) FILTER (WHERE refund_status = 'refunded') AS refunded_deposits
            FROM deposit_orders GROUP BY 1)

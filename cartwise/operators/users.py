@@ -76,7 +76,7 @@ def user_order_gap_known_mean(orders: DataFrame) -> DataFrame:
 def user_product_pairs(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Distinct (user, product) pairs, sorted by user id as text, NULL first."""
     return (
-        join_order_lines(orders.select("order_id", "user_id"), lines.select("order_id", "product_id"))
+        join_order_lines(orders.select("order_id", "user_id").distinct(), lines.select("order_id", "product_id"))
         .select("user_id", "product_id")
         .distinct()
         .orderBy(F.col("user_id").asc_nulls_first())
@@ -84,11 +84,16 @@ def user_product_pairs(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _user_products(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Joined lines counted per (user, product); NULL is a value in both."""
+    """Joined lines counted per (user, product); NULL is a value in both.
+
+    Repeated orders, leaked headers above all, are counted before the join, so
+    that each line meets an order once.
+    """
+    counted = orders.groupBy("order_id", "user_id").agg(F.count(F.lit(1)).alias("copies"))
     return (
-        join_order_lines(orders.select("order_id", "user_id"), lines.select("order_id", "product_id"))
+        join_order_lines(counted, lines.select("order_id", "product_id"))
         .groupBy("user_id", "product_id")
-        .agg(F.count(F.lit(1)).alias("lines"))
+        .agg(F.sum("copies").alias("lines"))
     )
 
 
@@ -322,7 +327,7 @@ def user_product_history(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def product_user_reach(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Distinct buyers per product and those who bought it in two or more orders."""
     per_buyer = (
-        join_order_lines(orders.select("order_id", "user_id"), lines.select("order_id", "product_id"))
+        join_order_lines(orders.select("order_id", "user_id").distinct(), lines.select("order_id", "product_id"))
         .where(F.col("product_id").isNotNull() & F.col("user_id").isNotNull())
         .select("product_id", "user_id", "order_id")
         .distinct()
@@ -349,7 +354,7 @@ def product_user_reach_approx(
     costs the same as any other.
     """
     return (
-        join_order_lines(orders.select("order_id", "user_id"), lines.select("order_id", "product_id"))
+        join_order_lines(orders.select("order_id", "user_id").distinct(), lines.select("order_id", "product_id"))
         .where(F.col("product_id").isNotNull() & F.col("user_id").isNotNull())
         .groupBy("product_id")
         .agg(F.approx_count_distinct("user_id", rsd=relative_sd).alias("buyers_est"))

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwise.operators import cleaning, payments
+from cartwise.operators import cleaning, payment_history, payment_users, payments
+from cartwise.operators.profile import tables_profile
+from cartwise.session import ensure_checkpoint_dir
 from cartwise.sources.jdbc import JdbcTarget, write_jdbc_overwrite
 from cartwise.sources.json_lines import load_json_with_quarantine, with_create_ts
-from cartwise.sources.tables import overwrite_result_table, read_table
+from cartwise.sources.tables import RAW_TABLES, overwrite_result_table, read_table
 
 PAYMENTS_TABLE = "payments_typed"
 PAYMENTS_QUARANTINE_TABLE = "payments_quarantine"
@@ -120,3 +122,30 @@ def user_payment_deposit_summary(spark: SparkSession, data_dir: str) -> DataFram
 def deposit_refund_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deposits per refund status and month."""
     return payments.deposit_refund_status_summary(read_table(spark, data_dir, "deposit_orders"))
+
+
+def payment_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status periods of each exported order."""
+    return payment_history.payment_status_history(read_table(spark, data_dir, "payment_json"))
+
+
+def payment_unpaid_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that one user left unpaid at the same time."""
+    ensure_checkpoint_dir(spark)
+    return payment_history.payment_unpaid_overlaps(read_table(spark, data_dir, "payment_json"))
+
+
+def payment_user_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and amount scores of paying users."""
+    ensure_checkpoint_dir(spark)
+    return payment_users.payment_user_rfm(_payments(spark, data_dir))
+
+
+def payment_deposit_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payment with its user's latest deposit at that moment."""
+    return payment_users.payment_deposit_asof(_payments(spark, data_dir), read_table(spark, data_dir, "deposit_orders"))
+
+
+def raw_tables_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, blank, header and distinct values of every column of the raw tables."""
+    return tables_profile({name: read_table(spark, data_dir, name) for name in RAW_TABLES})

@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwise.session import checkpoint_root
 from cartwise.sources.tables import is_folder, read_table, table_path
@@ -65,3 +66,33 @@ def stream_news_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
         target_path=target,
         **_source(spark, data_dir, "news"),
     )
+
+
+def stream_payments_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every exported line: typed fields of records, and the text of other lines."""
+    checkpoint, target = _run_dirs(spark, "payments_json_load")
+    loaded, refused = jobs.stream_payments_json_load(
+        spark, checkpoint=checkpoint, target_path=target, quarantine_path=f"{target}_quarantine", **_source(spark, data_dir, "payment_json")
+    )
+    bad = refused.select("line_id", F.col("line").alias("bad_line"))
+    return loaded.unionByName(bad, allowMissingColumns=True)
+
+
+def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of each user's events."""
+    checkpoint, target = _run_dirs(spark, "user_sessions")
+    return jobs.stream_user_sessions(spark, checkpoint=checkpoint, target_path=target, **_source(spark, data_dir, "events"))
+
+
+def stream_deposit_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deposits with the payments that followed within 30 days."""
+    checkpoint, target = _run_dirs(spark, "deposit_payments")
+    return jobs.stream_deposit_payments(
+        spark, _source(spark, data_dir, "deposit_orders"), _source(spark, data_dir, "payments"), checkpoint, target
+    )
+
+
+def stream_stalled_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts for orders that stayed unpaid for more than three days."""
+    checkpoint, target = _run_dirs(spark, "stalled_payments")
+    return jobs.stream_stalled_payments(spark, checkpoint=checkpoint, target_path=target, **_source(spark, data_dir, "payment_json"))

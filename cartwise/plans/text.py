@@ -10,11 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.functions.text import broadcast_lexicon
-from cartwise.operators import text
+from cartwise.operators import search, text
 from cartwise.session import ensure_checkpoint_dir
 from cartwise.sources.tables import overwrite_result_table, read_table
 
 NEWS_SEGMENTED_TABLE = "news_segmented"
+NEWS_INDEX_TABLE = "news_index"
+NEWS_LENGTHS_TABLE = "news_index_lengths"
+#: Searches that editors make every day.
+DAILY_SEARCHES = ("比赛冠军", "手机芯片价格", "房价 学区", "医院疫苗", "VIP会员退款")
 
 
 def _news(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,3 +123,23 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Use of each lexicon word as a corpus piece."""
     lexicon = _lexicon(spark, data_dir)
     return text.lexicon_coverage(_news(spark, data_dir), lexicon, broadcast_lexicon(lexicon))
+
+
+def build_news_index(spark: SparkSession, data_dir: str) -> None:
+    """Replace the saved search index of all news, and the lengths of its texts."""
+    segmented = text.news_segmentation(_news(spark, data_dir), broadcast_lexicon(_lexicon(spark, data_dir)))
+    index = overwrite_result_table(search.index_postings(segmented), NEWS_INDEX_TABLE)
+    overwrite_result_table(search.text_lengths(index), NEWS_LENGTHS_TABLE)
+
+
+def search_news(spark: SparkSession, data_dir: str, queries: tuple[str, ...]) -> DataFrame:
+    """The ten best texts for each of ``queries``, from the saved index."""
+    asked = spark.createDataFrame([(q,) for q in queries], "query string")
+    segmented = text.with_segmented(asked, "query", broadcast_lexicon(_lexicon(spark, data_dir)))
+    return search.search_postings(spark.table(NEWS_INDEX_TABLE), spark.table(NEWS_LENGTHS_TABLE), segmented)
+
+
+def news_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Builds the news index and answers the daily searches from it."""
+    build_news_index(spark, data_dir)
+    return search_news(spark, data_dir, DAILY_SEARCHES)

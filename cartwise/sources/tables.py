@@ -21,6 +21,7 @@ SHOP_TABLES = (
     "deposit_orders",
     "lexicon",
 )
+RAW_TABLES = (*SHOP_TABLES, "payment_json")
 
 
 def table_path(data_dir: str, name: str) -> str:

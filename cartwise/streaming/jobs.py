@@ -7,8 +7,10 @@ and writes through a sink that tolerates replays:
 * aggregates run in ``complete`` mode and ``foreachBatch`` replaces the
   result with the batch's full answer, so a replayed batch rewrites the same
   content;
-* segmented texts go to Spark's file sink, whose commit log makes each
-  batch's files visible exactly once.
+* segmented texts and matched deposits go to Spark's file sink, whose commit
+  log makes each batch's files visible exactly once;
+* a batch that feeds two tables writes a folder of its own in each, so a
+  batch that stopped between the two is written again in both.
 
 ``trigger(availableNow=True)`` consumes everything present in batches (of
 ``max_files_per_trigger`` files each) and stops; a later run with the same
@@ -22,9 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwise.functions.casts import is_reordered
-from cartwise.functions.dates import DATE_PREFIX, leading_date, local_datetime
+from cartwise.functions.dates import DATE_PREFIX, leading_date, local_datetime, utc_instant
 from cartwise.functions.text import broadcast_lexicon, segmented_text
-from cartwise.sources.json_lines import PAYMENT_SCHEMA
+from cartwise.operators.payment_history import records_of, stalled_payments
+from cartwise.sources.json_lines import PAYMENT_SCHEMA, checked_json_lines, with_create_ts
 
 ORDER_LINES_SCHEMA = T.StructType(
     [
@@ -43,6 +46,26 @@ NEWS_SCHEMA = T.StructType(
     ]
 )
 
+JSON_LINES_SCHEMA = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("line", T.StringType())])
+
+DEPOSITS_SCHEMA = T.StructType(
+    [
+        T.StructField("deposit_id", T.LongType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("deposit_amount", T.DoubleType()),
+        T.StructField("refund_status", T.StringType()),
+        T.StructField("create_time", T.TimestampType()),
+    ]
+)
+
+EVENTS_SCHEMA = T.StructType(
+    [
+        T.StructField("ts", T.TimestampNTZType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("event_type", T.StringType()),
+    ]
+)
+
 LATENESS = "30 days"
 
 
@@ -201,3 +224,118 @@ def stream_news_segmentation(
     writer = segmented.writeStream.outputMode("append").format("parquet").option("path", target_path)
     _run(writer, checkpoint)
     return spark.read.parquet(target_path)
+
+
+def stream_payments_json_load(
+    spark: SparkSession,
+    source: str,
+    checkpoint: str,
+    target_path: str,
+    quarantine_path: str,
+    max_files_per_trigger: int | None = None,
+    file_glob: str | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Load JSON lines into a typed table as they arrive, and lines that are no record into another.
+
+    Each batch is parsed once and has a folder named by its number in both tables.  After
+    a stop between the two writes Spark runs the batch again with the same lines, and
+    it replaces what it had written.  Use a new target with a new checkpoint.
+    """
+    lines = read_stream(spark, source, JSON_LINES_SCHEMA, max_files_per_trigger, file_glob)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        checked = checked_json_lines(batch).persist()
+        try:
+            loaded = with_create_ts(checked.where("reason IS NULL").drop("line", "reason"))
+            loaded.write.mode("overwrite").parquet(f"{target_path}/batch={batch_id}")
+            refused = checked.where("reason IS NOT NULL").select("line_id", "line", "reason")
+            refused.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
+        finally:
+            checked.unpersist()
+
+    _run(lines.writeStream.foreachBatch(write), checkpoint)
+    return spark.read.parquet(target_path).drop("batch"), spark.read.parquet(quarantine_path).drop("batch")
+
+
+def stream_user_sessions(
+    spark: SparkSession,
+    source: str,
+    checkpoint: str,
+    target_path: str,
+    max_files_per_trigger: int | None = None,
+    gap: str = "30 minutes",
+    file_glob: str | None = None,
+) -> DataFrame:
+    """Sessions of each user's events: a pause longer than ``gap`` starts a new one.
+
+    There is no watermark, so an event of any age still extends a session or joins two.
+    State holds one row per session.
+    """
+    events = read_stream(spark, source, EVENTS_SCHEMA, max_files_per_trigger, file_glob)
+    sessions = (
+        events.where("user_id IS NOT NULL AND ts IS NOT NULL")
+        .groupBy("user_id", F.session_window("ts", gap).alias("session"))
+        .agg(
+            F.min("ts").alias("session_start"),
+            F.max("ts").alias("session_end"),
+            F.count(F.lit(1)).alias("events"),
+            F.count_if(F.col("event_type") == "purchase").alias("purchases"),
+        )
+        .drop("session")
+    )
+    _run(sessions.writeStream.outputMode("complete").foreachBatch(_replace_with_batch(target_path)), checkpoint)
+    return spark.read.parquet(target_path)
+
+
+def stream_deposit_payments(
+    spark: SparkSession,
+    deposits: dict[str, str | None],
+    payments: dict[str, str | None],
+    checkpoint: str,
+    target_path: str,
+    max_files_per_trigger: int | None = None,
+    within: str = "720 hours",
+    lateness: str = f"{LATENESS} 1 second",
+) -> DataFrame:
+    """Pairs of a deposit and a payment that its user made ``within`` a time after it.
+
+    ``deposits`` and ``payments`` name each stream's ``source`` and maybe ``file_glob``.  Both
+    have a watermark, and the slower of the two decides when a row can match no more, so
+    state holds the last weeks of both, wherever one stream is ahead.
+    """
+    made = read_stream(spark, schema=DEPOSITS_SCHEMA, max_files_per_trigger=max_files_per_trigger, path=deposits["source"], file_glob=deposits.get("file_glob"))
+    paid = read_stream(spark, schema=PAYMENT_SCHEMA, max_files_per_trigger=max_files_per_trigger, path=payments["source"], file_glob=payments.get("file_glob"))
+    timed = paid.select("orderId", "userId", utc_instant("createTime").alias("payment_time"), "needPayAmount").where("payment_time IS NOT NULL")
+    once = timed.withWatermark("payment_time", lateness).dropDuplicates(["orderId", "payment_time"])
+    follows = F.expr(f"user_id = userId AND payment_time BETWEEN create_time AND create_time + INTERVAL {within}")
+    pairs = made.withWatermark("create_time", lateness).join(once, follows)
+    writer = pairs.select("deposit_id", "orderId", "userId", "payment_time", "deposit_amount", "needPayAmount").writeStream
+    _run(writer.outputMode("append").format("parquet").option("path", target_path), checkpoint)
+    return spark.read.parquet(target_path)
+
+
+def stream_stalled_payments(
+    spark: SparkSession,
+    source: str,
+    checkpoint: str,
+    target_path: str,
+    max_files_per_trigger: int | None = None,
+    file_glob: str | None = None,
+) -> DataFrame:
+    """Alerts for orders unpaid for more than three days, kept current as exports arrive.
+
+    State holds each different line once.  Every batch judges the orders' whole
+    histories, so a late record can add an alert or take one back.
+    """
+    lines = read_stream(spark, source, JSON_LINES_SCHEMA, max_files_per_trigger, file_glob)
+    once = lines.groupBy("line").agg(F.min("line_id").alias("line_id"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        records = records_of(batch).persist()
+        try:
+            stalled_payments(records).write.mode("overwrite").parquet(target_path)
+        finally:
+            records.unpersist()
+
+    _run(once.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
+    return spark.read.parquet(target_path)

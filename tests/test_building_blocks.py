@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import Row
 
 from cartwise.plans import building_blocks as blocks
+from cartwise.plans import shop
+from cartwise.sources.tables import read_table
 from tests.helpers import normalize
 
 HEADER = ("order_id", "user_id", "eval_set", "order_number", "order_dow", "order_hour_of_day", "days_since_prior_order")
@@ -105,3 +107,10 @@ def test_derived_and_renamed_columns(spark, small_tables):
 def test_blank_gaps_count_as_zero(spark, small_tables):
     got = {r.order_id: r.gap for r in blocks.blank_to_zero_gaps(spark, small_tables).collect()}
     assert [got[x] for x in "12345"] == [0.0, 7.0, 4.5, 1.0, 2.0]
+
+
+def test_preview_shows_stored_orders(spark, data_root):
+    folder = f"{data_root}/odd"
+    stored = {tuple(r) for r in read_table(spark, folder, "shop_orders").collect()}
+    shown = [tuple(r) for r in shop.orders_preview(spark, folder).collect()]
+    assert len(shown) == 20 and set(shown) <= stored

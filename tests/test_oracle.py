@@ -2,7 +2,7 @@
 
 import pytest
 
-from cartwise.operators import baskets, cleaning, payments, products, text, users
+from cartwise.operators import baskets, cleaning, payment_users, payments, products, text, users
 from cartwise.plans import payments as payment_plans
 from cartwise.plans import shop
 from cartwise.plans import text as text_plans
@@ -51,6 +51,8 @@ CASES = {
     "payment_user_cohorts": (payment_plans.payment_user_cohorts, payments.PAYMENT_USER_COHORTS_SQL),
     "user_payment_deposit_summary": (payment_plans.user_payment_deposit_summary, payments.USER_PAYMENT_DEPOSIT_SUMMARY_SQL),
     "deposit_refund_status_summary": (payment_plans.deposit_refund_status_summary, payments.DEPOSIT_REFUND_STATUS_SUMMARY_SQL),
+    "payment_user_rfm": (payment_plans.payment_user_rfm, payment_users.PAYMENT_USER_RFM_SQL),
+    "payment_deposit_asof": (payment_plans.payment_deposit_asof, payment_users.PAYMENT_DEPOSIT_ASOF_SQL),
     "news_label_counts": (text_plans.news_label_counts, text.NEWS_LABEL_COUNTS_SQL),
     "news_duplicate_sentences": (text_plans.news_duplicate_sentences, text.NEWS_DUPLICATE_SENTENCES_SQL),
 }
