@@ -33,7 +33,8 @@ from pyspark.sql import functions as F
 
 from cartwise.llm.components import connected_components
 from cartwise.llm.lineage import broadcast_if_small, durable
-from cartwise.llm.words import chunks, mix, shingle_set, utf8, word_hashes
+from cartwise.llm.text_columns import bind
+from cartwise.llm.words import chunks, mix, shingle_set, small_batches, utf8, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
@@ -69,7 +70,7 @@ _DESCRIBED = "doc_id long, n_shingles long, set_a long, set_b long, s0 long, s1
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches, 1):
         ids, texts = batch.column(0), utf8(batch.column(1))
         for start, stop in chunks(texts):
             hashes, at = word_hashes(texts[start:stop])
@@ -180,39 +181,34 @@ def candidate_pairs(described: DataFrame) -> DataFrame:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches, 1):
         texts = utf8(batch.column(1))
         for start, stop in chunks(texts):
             hashes, at = word_hashes(texts[start:stop])
-            found = [shingle_set(hashes[at[i] : at[i + 1]], SHINGLE_WORDS).tobytes() for i in range(stop - start)]
+            found = [shingle_set(hashes[at[i] : at[i + 1]], SHINGLE_WORDS).view(np.int64) for i in range(stop - start)]
+            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(start, stop - start).cast(pa.int64()), pa.array(found, pa.binary())],
+                [batch.column(0).slice(start, stop - start).cast(pa.int64()), pa.ListArray.from_arrays(ends, np.concatenate(found))],
                 names=["node", "shingles"],
             )
 
 
-def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keep = []
-        for left, right in zip(batch.column(2), batch.column(3)):
-            x, y = (np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in (left, right))
-            both = np.sort(np.concatenate([x, y]), kind="stable")
-            shared = int((both[1:] == both[:-1]).sum())
-            keep.append(100 * shared >= SIMILAR_PERCENT * (len(x) + len(y) - shared))
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` whose full shingle sets are similar enough."""
+    """The pairs ``a, b`` whose full shingle sets are similar enough.
+
+    Spark compares the sets row by row, so memory does not grow with the number of pairs.
+    """
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(_confirm, "a long, b long")
+    shared = F.size(F.array_intersect("left", "right"))
+    alike = bind(shared, lambda n: 100 * n >= SIMILAR_PERCENT * (F.size("left") + F.size("right") - n))
+    return pairs.join(left, "a").join(right, "b").where(alike).select("a", "b")
 
 
 def sets_of(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     """Full shingle sets of the texts whose ``doc_id`` is a ``node`` of ``nodes``."""
     wanted = broadcast_if_small(nodes.select(F.col("node").alias("doc_id")))
-    return durable(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "node long, shingles binary"))
+    return durable(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "node long, shingles array<long>"))
 
 
 def hub_links(groups: DataFrame, loose: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
@@ -244,12 +240,12 @@ def hub_links(groups: DataFrame, loose: DataFrame, links: DataFrame, sets: DataF
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(COUNTERS, dtype=np.int64)
-    for batch in batches:
+    for batch in small_batches(batches, 0):
         texts = utf8(batch.column(0))
         for start, stop in chunks(texts):
             hashes, at = word_hashes(texts[start:stop])
             found = [shingle_set(hashes[at[i] : at[i + 1]], SHINGLE_WORDS) for i in range(stop - start)]
-            counts += np.bincount(_counter(np.concatenate(found)), minlength=COUNTERS)
+            np.add.at(counts, _counter(np.concatenate(found)), 1)
     parts = [zlib.compress(part.tobytes(), 1) for part in np.split(counts, COUNTER_ROWS)]
     yield pa.RecordBatch.from_arrays([pa.array(range(COUNTER_ROWS), pa.int32()), pa.array(parts, pa.binary())], names=["part", "counts"])
 
@@ -287,7 +283,7 @@ def _rarest(common: np.ndarray) -> Callable:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 2):
             texts = utf8(batch.column(2))
             for start, stop in chunks(texts):
                 hashes, at = word_hashes(texts[start:stop])

@@ -20,13 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.llm.words import mix
+from cartwise.llm.words import mix, small_batches
 
 DROPOUT = 0.1
 #: Longer words are encoded one at a time with a heap.
 LONG_WORD = 64
 #: Characters whose words are cut together.
-CHUNK_CHARACTERS = 2 << 20
+CHUNK_CHARACTERS = 1 << 19
 
 _SPACE = "▁"  # how vocabularies write a space
 
@@ -282,7 +282,7 @@ def _codec(model: bytes) -> PieceCodec:
 def _encode(model: bytes, dropout: float, seed: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model)
-        for batch in batches:
+        for batch in small_batches(batches, 1, CHUNK_CHARACTERS):
             texts = [t or "" for t in batch.column(1).to_pylist()]
             ids, copies = (batch.column(c).fill_null(-1).to_numpy(zero_copy_only=False).astype(np.uint64) for c in (0, 2))
             keys = mix(mix(ids + np.uint64(1)) + copies) + np.uint64(seed % 2**64)

@@ -3,13 +3,12 @@
 Learned filters slide over all bytes of a text.  Their strongest responses in
 each of the overlapping chunks that cover the text describe the chunk; a small
 dense layer turns them into a logit, and the chunks' logits combine into one
-probability.  The network is trained here, in numpy, on a bounded sample of
-labelled texts; scoring reads every byte of every text in Arrow batches.
+probability.  The network is trained here, in numpy, on every chunk of a bounded
+number of labelled texts; scoring reads every byte of every text in Arrow batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,10 +19,9 @@ from pyspark.sql import functions as F
 from cartwise.llm.lineage import broadcast_if_small, durable
 from cartwise.llm.words import chunks, utf8
 
-#: Labelled texts that the network is trained on at most, and chunks of each.
+#: Labelled texts that the network is trained on at most.
 TRAINING_TEXTS = 4000
-TRAINING_CHUNKS = 6
-EPOCHS = 8
+EPOCHS = 4
 
 #: Bytes that two neighbouring chunks share; a chunk has twice as many.
 HALF_CHUNK = 128
@@ -91,16 +89,16 @@ def score_bytes(network: Network, texts: list[bytes | None]) -> np.ndarray:
     return _probability(network, total / np.maximum(1, halves - 1))
 
 
-def training_chunks(text: bytes) -> list[bytes]:
-    """Up to ``TRAINING_CHUNKS`` chunks, evenly spaced over the text."""
+def overlapping_chunks(text: bytes) -> list[bytes]:
+    """All chunks of ``text``, each half a chunk further on; an empty text is one empty chunk."""
     last = max(0, -(-len(text) // HALF_CHUNK) - 2)
-    places = np.unique(np.linspace(0, last, TRAINING_CHUNKS).round().astype(int))
-    return [text[p * HALF_CHUNK :][:_CHUNK_BYTES] for p in places]
+    return [text[p * HALF_CHUNK :][:_CHUNK_BYTES] for p in range(last + 1)]
 
 
-def train(samples: list[tuple[list[bytes], int]], epochs: int = EPOCHS, seed: int = 5) -> Network:
-    """Fits the network to chunks of texts with label 0 or 1.
+def train(samples: list[tuple[bytes, int]], epochs: int = EPOCHS, seed: int = 5) -> Network:
+    """Fits the network to texts with label 0 or 1.
 
+    It learns from all chunks of a text, and each text counts alike however long it is.
     With one label only, every text gets a probability near that label; without
     samples, 0.5.
     """
@@ -115,12 +113,15 @@ def train(samples: list[tuple[list[bytes], int]], epochs: int = EPOCHS, seed: in
         sure = 0.0 if not labels else 3.0 if labels[0] else -3.0
         return Network(*weights, np.array([0.0, sure]))
 
-    pieces = [c for found, _ in samples for c in found]
-    text = np.repeat(np.arange(len(samples)), [len(found) for found, _ in samples])
+    found = [overlapping_chunks(t) for t, _ in samples]
+    pieces = [c for chunks_of_text in found for c in chunks_of_text]
+    text = np.repeat(np.arange(len(samples)), [len(f) for f in found])
     data = np.frombuffer(b"".join(c.ljust(_CHUNK_BYTES, b"\0") for c in pieces), dtype=np.uint8).reshape(-1, _CHUNK_BYTES)
     sizes = np.array([min(max(1, len(c)), 2 * HALF_CHUNK) for c in pieces])
     target = np.array(labels, dtype=np.float32)[text]
-    balance = np.where(target == 1, 0.5 / target.mean(), 0.5 / (1 - target.mean())).astype(np.float32)
+    share = np.mean(labels)
+    balance = np.where(target == 1, 0.5 / share, 0.5 / (1 - share)) / np.bincount(text)[text]
+    balance = (balance / balance.mean()).astype(np.float32)
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
     steps, batch = 0, 128
     logits = np.empty(len(data))
@@ -181,49 +182,29 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return fit
 
 
-def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [training_chunks(t or b"") for t in utf8(batch.column(0))]
-        yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.binary())), batch.column(1)], names=["chunks", "quality"])
-
-
 def fit_quality(docs: DataFrame, labels: DataFrame, learn_from: Column) -> Network:
-    """Trains on up to ``TRAINING_TEXTS`` texts whose ``quality`` label is 0 or 1.
+    """Trains on up to ``TRAINING_TEXTS`` whole texts whose ``quality`` label is 0 or 1.
 
     ``learn_from`` is a condition on ``doc_id``.  The texts with the smallest
-    hashed ids are taken, so the sample is the same on every run.
+    hashed ids are taken, so the sample is the same on every run.  Of documents
+    that repeat an id the least text is learned, and of labels the higher.
     """
     known = labels.where(learn_from).where("quality IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     chosen = durable(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS))
-    rows = (
-        docs.select("doc_id", "text")
-        .join(broadcast_if_small(chosen), "doc_id")
-        .select("text", F.col("quality").cast("int"))
-        .mapInArrow(_sampled, "chunks array<binary>, quality int")
-        .limit(2 * TRAINING_TEXTS)
-        .collect()
-    )
-    return train(sorted(([bytes(c) for c in r.chunks], r.quality) for r in rows))
-
-
-def _score(network: Network, columns: tuple[str, ...]) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = utf8(batch.column(0))
-            parts = [score_bytes(network, texts[a:b]) for a, b in chunks(texts)]
-            scores = pa.array(np.concatenate(parts) if parts else np.empty(0), pa.float64())
-            others = iter(batch.columns[1:])
-            kept = [batch.column(0) if c == "text" else next(others) for c in columns]
-            yield pa.RecordBatch.from_arrays([*kept, scores], names=[*columns, "score"])
-
-    return run
+    rows = docs.select("doc_id", "text").join(broadcast_if_small(chosen), "doc_id").groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
+    return train(sorted(((r.text or "").encode(), int(r.quality)) for r in rows.collect()))
 
 
 def with_quality(docs: DataFrame, network: Network, *columns: str) -> DataFrame:
     """``columns`` of ``docs`` and the ``score`` of its ``text``, from 0 to 1.
 
-    A NULL text counts as empty.
+    A NULL text counts as empty.  Only texts go to Python, and only scores come back.
     """
-    read = docs.select("text", *(c for c in columns if c != "text"))
-    kinds = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in columns]
-    return read.mapInArrow(_score(network, columns), ", ".join([*kinds, "score double"]))
+
+    @F.arrow_udf("double")
+    def score(text: pa.Array) -> pa.Array:
+        texts = utf8(text)
+        parts = [score_bytes(network, texts[a:b]) for a, b in chunks(texts)]
+        return pa.array(np.concatenate(parts) if parts else np.empty(0), pa.float64())
+
+    return docs.select(*columns, score("text").alias("score"))

@@ -10,9 +10,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -53,6 +54,19 @@ def utf8(column: pa.Array) -> list[bytes | None]:
     return column.cast(pa.binary()).to_pylist()
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], text: int, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """``batches`` in slices whose texts, in column ``text``, have about ``max_bytes`` together.
+
+    Slices share the memory of their batch, so only one slice at a time is unpacked.
+    """
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+        parts = np.cumsum(sizes, dtype=np.int64) // max_bytes
+        borders = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), batch.num_rows]
+        for start, stop in zip(borders, borders[1:]):
+            yield batch.slice(start, stop - start)
+
+
 def chunks(texts: list[bytes | None], max_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
     """Ranges of consecutive texts of about ``max_bytes``; a longer text stands alone."""
     start = size = 0

@@ -5,7 +5,7 @@ import numpy as np
 from cartwise.llm.corpus import piece_model
 from cartwise.llm.page_text import extract_articles
 from cartwise.llm.piece_codec import PieceCodec, encode_documents
-from cartwise.llm.quality_model import score_bytes, train, training_chunks
+from cartwise.llm.quality_model import score_bytes, train
 from cartwise.llm.url_filter import Rule, judge_urls
 
 RULES = (Rule("block", "net", "/"), Rule("allow", "a.net", "/en/"))
@@ -64,6 +64,6 @@ def test_dropout_cuts_each_occurrence_on_its_own(spark):
 def test_quality_of_clear_cases():
     good = [f"the cat number {i} sat on the mat and looked at the moon ".encode() * 8 for i in range(60)]
     bad = [f"$$$ {i} ### *** %%% &&& ".encode() * 20 for i in range(60)]
-    network = train([(training_chunks(t), label) for texts, label in ((good, 1), (bad, 0)) for t in texts[:40]])
+    network = train([(t, label) for texts, label in ((good, 1), (bad, 0)) for t in texts[:40]])
     assert score_bytes(network, good[40:]).min() > 0.5 > score_bytes(network, bad[40:]).max()
     assert ((0 <= (s := score_bytes(network, [b"", None, b"a" * 300_000]))) & (s <= 1)).all()
