@@ -25,6 +25,8 @@ from cartwise.session import ensure_checkpoint_dir
 from cartwise.sources.tables import read_table, results_root
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+#: Rows that go to Python together at most, as each holds a whole text.
+BATCH_ROWS = 2000
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -32,8 +34,16 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(*COLUMNS, F.xxhash64("doc_id", "text").alias("key"))
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Lowers the session's rows per Arrow batch to :data:`BATCH_ROWS`, if it allows more."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that the quality network rejects."""
+    _bound_batches(spark)
     network = fit_quality(docs, read_table(spark, data_dir, "labels"), ~in_fifth(0))
     return with_quality(docs, network, *COLUMNS).where(F.col("score") >= GOOD).select(*COLUMNS)
 
@@ -43,6 +53,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
     Rows that repeat both id and text stay once.  Rows without an id stay.
     """
+    _bound_batches(spark)
     groups = durable(near_duplicate_groups(docs).where("doc_id IS NOT NULL").select("doc_id", "kept"))
     gone = durable(groups.where("NOT kept").select("doc_id").distinct())
     left = docs.select(*COLUMNS).join(broadcast_if_small(gone), "doc_id", "left_anti").select(*COLUMNS)
@@ -78,6 +89,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cuts every document into pieces, with dropout."""
+    _bound_batches(spark)
     return encode_documents(docs, piece_model(), copy="copy" if "copy" in docs.columns else None)
 
 
