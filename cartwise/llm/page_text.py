@@ -28,13 +28,18 @@ BREAKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th pre caption figcaption
 CONTAINERS = frozenset(
     "html body main article section div ul ol dl table thead tbody tfoot blockquote figure details fieldset center".split()
 )
-#: Words in a class, id or role that mark what is no article text.
+#: Words that mark what is no article text, as a whole class, id or role or as its last word.
 MARKS = frozenset(
     """ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent
     notice notices alert popup modal overlay newsletter subscribe subscription signup login share sharing social sidebar
     complementary widget related recommended trending menu nav navbar navigation breadcrumb breadcrumbs pagination pager
     footer contentinfo header masthead comment comments respond reply replies disqus toolbar hidden""".split()
 )
+#: Last words of names that are marked by their first word, as in ``comment-list``.
+PLACES = frozenset(
+    """area bar block body bottom box button buttons container content form group inner item items left link links list
+    main outer panel posts right row section slot text thread top unit widget wrap wrapper""".split()
+)
 #: Words that mark an article.
 ARTICLE = frozenset("article content post entry story main body text".split())
 #: Elements of a path that count, from the container upwards.
@@ -49,11 +54,31 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=]|$)|display\s*:\s*none|aria-hidde
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+def _names(attributes: str) -> list[tuple[str, str]]:
+    """Kind and value of each class, id and role."""
+    return [(k.lower(), v.strip("\"'")) for k, v in _NAMES.findall(attributes)] if attributes else []
+
+
+def _marks(names: list[tuple[str, str]]) -> set[str]:
+    """Words by which names mark what is no article: ``ad``, ``site-footer``, ``comment-list``, but not ``share-price``."""
+    found = set()
+    for _, value in names:
+        for name in value.split():
+            words = [w.lower() for w in _PART.findall(name)]
+            if words and words[-1] in MARKS:
+                found.add(words[-1])
+            elif words and words[0] in MARKS and words[-1] in PLACES:
+                found.add(words[0])
+            elif "".join(words) in MARKS:
+                found.add("".join(words))
+    return found
+
+
 class _Container:
     __slots__ = ("tag", "parent", "path", "words", "dropped", "by_mark", "weight", "depth")
 
     def __init__(self, tag: str, parent: _Container | None, attributes: str) -> None:
-        names = [(k.lower(), v.strip("\"'")) for k, v in _NAMES.findall(attributes)] if attributes else []
+        names = _names(attributes)
         self.tag, self.parent = tag, parent
         self.words = {w.lower() for _, v in names for w in _PART.findall(v)}
         classes = ".".join(sorted(re.sub(r"\d+", "0", c) for k, v in names if k == "class" for c in v.split()))
@@ -61,7 +86,7 @@ class _Container:
         self.depth = parent.depth + 1 if parent else 0
         inside = parent is not None and parent.in_article()
         self.dropped = (tag in DROPPED and not (tag == "header" and inside)) or bool(attributes and _HIDDEN.search(attributes))
-        marks = self.words & MARKS
+        marks = _marks(names)
         if marks == {"header"} and (inside or self.words & ARTICLE):
             marks = set()
         self.by_mark = bool(marks) and tag not in ("html", "body", "main", "article") or (tag == "article" and bool(marks & {"comment", "comments", "reply"}))
@@ -109,9 +134,19 @@ def read_page(page: str) -> tuple[list[_Container], list[tuple[str, _Container]]
             in_link = not found[2]
         elif tag in BREAKS:
             flush()
+            if here.tag in BREAKS and (tag == here.tag or here.tag == "p" and not found[2]):
+                open_tags[here.tag] -= 1
+                here = here.parent
+            if not found[2] and found[4] and (_marks(_names(found[4])) or _HIDDEN.search(found[4])):
+                here = _Container(tag, here, found[4])
+                containers.append(here)
+                open_tags[tag] = open_tags.get(tag, 0) + 1
         elif tag in CONTAINERS or tag in DROPPED:
             flush()
             if not found[2]:
+                if here.tag == "p" and tag in CONTAINERS:  # a paragraph ends where a container starts
+                    open_tags["p"] -= 1
+                    here = here.parent
                 if not found[4].endswith("/") or tag in CONTAINERS:
                     here = _Container(tag, here, found[4])
                     containers.append(here)
@@ -143,15 +178,16 @@ def best_container(containers: list[_Container]) -> tuple[_Container, float]:
     """The container that most likely holds the article, and its score.
 
     The score is its share of the page's text outside links, half as much again
-    if its tag or names speak of an article, and slightly more the deeper it is.
+    if its tag or names speak of an article.  Of containers with the same text the
+    innermost is taken; one that leaves out any of it, such as a title, is not.
     """
     whole = max(1, containers[0].weight)
 
     def score(c: _Container) -> float:
         speaks = c.tag in ("article", "main") or bool(c.words & ARTICLE)
-        return c.weight / whole * (1.5 if speaks else 1.0) + 0.001 * min(c.depth, 50) if c.weight else 0.0
+        return c.weight / whole * (1.5 if speaks else 1.0)
 
-    best = max(containers, key=score)
+    best = max(containers, key=lambda c: (score(c), c.depth))
     return best, score(best)
 
 

@@ -35,6 +35,20 @@ def test_page_text(spark):
     assert got == {1: "A & B\nOne two three\nFour", 2: "", 3: "", 4: "plain < text"}
 
 
+def test_titles_stay_and_marked_blocks_go(spark):
+    rows, want = [], {}
+    for i, n in enumerate((1, 40, 3000)):
+        body = [f"Sentence {k} of a hand-made article about rivers." for k in range(n)]
+        text = "".join(f"<p>{x}</p>" for x in body)
+        page = f"""<body><nav>Menu</nav><article><h1>The title</h1><div class="text">{text}<p class="advert">Buy this<p class="comment">Nice!
+          <p class="share-price">Shares rose.</p></div></article><ul class="comment-list"><li>Hello</ul><footer>Foot</footer></body>"""
+        rows.append((i, f"http://h{i}/x", page))
+        want[i] = "\n".join(["The title", *body, "Shares rose."])
+    pages = spark.createDataFrame([(*r, "clash") for r in rows], "page_id long, url string, html string, path string")
+    assert {r.page_id: r.text for r in extract_articles(pages).collect()} == want
+    assert extract_articles(pages.limit(0)).collect() == []
+
+
 def test_pieces_come_back_and_match_the_library(spark):
     import sentencepiece
 
