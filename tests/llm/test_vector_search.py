@@ -5,7 +5,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from cartwise.llm.vector_search import top_matches
+from cartwise.llm.vector_search import best_rows, top_matches
 
 SCHEMA = "vec_id long, embedding array<float>, label int, rank string, score string"
 
@@ -38,9 +38,34 @@ def test_matches_all_pairs(spark):
     assert _search(spark, rows) == _by_hand(rows, 20)
 
 
-def test_lists_are_left_early_without_loss(spark):
-    vectors = np.array(_vectors(300, 2)) * np.array([1.0, 0.01])
-    rows = list(enumerate(vectors.astype(np.float32).tolist()))
+def _best_by_hand(queries, rows, own, k):
+    scores = np.where(own, -np.inf, queries @ rows.T)
+    return [set(np.flatnonzero((s >= np.sort(s)[-k]) & (s > -np.inf))) for s in scores]
+
+
+def test_lists_are_left_early_without_loss():
+    skewed = np.floor(64 * np.random.default_rng(5).normal(0, 1, (1500, 32)) * 0.7 ** np.arange(32))
+    queries, own = skewed[:80], np.arange(80)[:, None] == np.arange(1500)
+    found = best_rows(queries, skewed, own, 20)
+    assert all(want <= set(got) for want, got in zip(_best_by_hand(queries, skewed, own, 20), found.rows))
+    assert found.read.mean() < 0.5 and (found.read < 1).mean() > 0.9
+    assert max(map(len, found.rows)) <= 0.05 * 1500
+
+
+def test_blocks_below_the_floor_are_not_read():
+    rows = np.floor(64 * np.random.default_rng(6).normal(0, 0.2, (500, 8)))
+    own = np.zeros((10, 500), dtype=bool)
+    scores = rows[:10] @ rows.T
+    unreachable = best_rows(rows[:10], rows, own, 5, np.full(10, np.abs(rows).max() ** 2 * 8 + 1))
+    assert not unreachable.read.any() and not any(map(len, unreachable.rows))
+    third = np.sort(scores, axis=1)[:, -3]
+    some = best_rows(rows[:10], rows, own, 5, third)
+    assert all(set(np.flatnonzero(s >= f)) <= set(got) for s, f, got in zip(scores, third, some.rows))
+
+
+def test_blocks_of_several_tasks(spark):
+    vectors = np.array(_vectors(9000, 6)) * 0.5 ** np.arange(6)
+    rows = [(i if i % 900 == 0 else 20 * i + 1, v) for i, v in enumerate(vectors.astype(np.float32).tolist())]
     assert _search(spark, rows, 3) == _by_hand(rows, 3)
 
 
