@@ -6,6 +6,7 @@ the letters A-Z count as a-z.  Hashes are the same in every process.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -54,10 +55,19 @@ def utf8(column: pa.Array) -> list[bytes | None]:
     return column.cast(pa.binary()).to_pylist()
 
 
+def release_memory() -> None:
+    """Gives free memory back to the system, as Spark keeps its Python workers for later stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], text: int, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """``batches`` in slices whose texts, in column ``text``, have about ``max_bytes`` together.
 
     Slices share the memory of their batch, so only one slice at a time is unpacked.
+    After the last one, free memory is released.
     """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
@@ -65,6 +75,7 @@ def small_batches(batches: Iterator[pa.RecordBatch], text: int, max_bytes: int =
         borders = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), batch.num_rows]
         for start, stop in zip(borders, borders[1:]):
             yield batch.slice(start, stop - start)
+    release_memory()
 
 
 def chunks(texts: list[bytes | None], max_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
