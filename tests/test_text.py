@@ -5,7 +5,7 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cartwise.functions.segmenter import Lexicon, index_terms, split_run
+from cartwise.functions.segmenter import Lexicon, RunCache, index_terms, split_run
 from cartwise.functions.text import broadcast_lexicon
 from cartwise.operators import text
 
@@ -24,6 +24,14 @@ def test_non_han_single_characters_merge():
     assert split_run("vip押金99元", LEXICON) == ["vip", "押金", "99", "元"]
 
 
+def test_memory_of_segmented_runs_is_bounded_by_their_length():
+    cache = RunCache(LEXICON, index_mode=True, capacity=2000)
+    for i in range(500):
+        run = "南京市长江大桥" * 8 + str(i)
+        assert cache.tokens(run) == index_terms(split_run(run, LEXICON), LEXICON)
+        assert sum(len(r) + len(t) for r, t in cache.memo.items()) <= 2000
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.text(alphabet="南京市长江大桥押金已退还ab19", min_size=0, max_size=40))
 def test_pieces_concatenate_to_the_run(run):
