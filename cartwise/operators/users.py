@@ -23,6 +23,7 @@ from cartwise.functions.casts import (
     truncated_int,
 )
 from cartwise.functions.formatting import format_mean, format_ratio
+from cartwise.functions.partitions import by_rows, tasks_for
 
 
 def drop_header_rows(df: DataFrame, key: str) -> DataFrame:
@@ -300,7 +301,8 @@ def user_product_history(orders: DataFrame, lines: DataFrame) -> DataFrame:
         F.col("product_id").isNotNull() & ~is_header("product_id", "product_id")
     ).select("order_id", "product_id")
     per_pair = (
-        clean_orders.join(clean_lines, "order_id")
+        clean_orders.join(by_rows(clean_lines, "order_id"), "order_id")
+        .repartition(tasks_for(lines), "user_id", "product_id")
         .groupBy("user_id", "product_id", "order_id")
         .agg(F.min("order_number").alias("order_number"))
         .groupBy("user_id", "product_id")
@@ -327,9 +329,12 @@ def user_product_history(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def product_user_reach(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Distinct buyers per product and those who bought it in two or more orders."""
     per_buyer = (
-        join_order_lines(orders.select("order_id", "user_id").distinct(), lines.select("order_id", "product_id"))
+        join_order_lines(
+            orders.select("order_id", "user_id").distinct(), by_rows(lines.select("order_id", "product_id"), "order_id")
+        )
         .where(F.col("product_id").isNotNull() & F.col("user_id").isNotNull())
         .select("product_id", "user_id", "order_id")
+        .repartition(tasks_for(lines), "product_id", "user_id")
         .distinct()
         .groupBy("product_id", "user_id")
         .agg(F.count(F.lit(1)).alias("orders"))
