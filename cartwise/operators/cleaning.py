@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.functions.casts import as_double, as_int, as_long, is_header
+from cartwise.functions.partitions import by_rows
 from cartwise.functions.weekdays import ISO_WEEKDAY_NAMES, SHOP_WEEKDAY_NAMES, recode_weekday
 
 MISSING_TEXTS = ("null", "")
@@ -54,7 +55,7 @@ def orders_preview(orders: DataFrame, n: int = 20, show: int = 0) -> DataFrame:
 
 def distinct_order_lines(lines: DataFrame) -> DataFrame:
     """Each distinct order line once; NULL equals NULL, text compared exactly."""
-    return lines.distinct()
+    return by_rows(lines, "order_id").distinct()
 
 
 def dedupe_payments(payments: DataFrame) -> DataFrame:
@@ -124,7 +125,8 @@ def order_lines_validation(lines: DataFrame, orders: DataFrame) -> DataFrame:
     )
     cols = ["order_id", "product_id", "add_to_cart_order", "reordered"]
     grouped = (
-        lines.join(known, "order_id", "left")
+        by_rows(lines, "order_id")
+        .join(known, "order_id", "left")
         .withColumn("_reason", reason)
         .groupBy(*cols, "_reason")
         .agg(F.count(F.lit(1)).alias("_copies"))
