@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cartwise.functions import partitions
 from cartwise.functions.casts import as_double, as_float
 from cartwise.operators import baskets, cleaning, models
 from cartwise.plans import streams
@@ -94,3 +95,13 @@ def test_lines_without_an_order_make_no_pairs(spark):
     got = product_pair_cooccurrence(spark.createDataFrame(rows, "order_id string, product_id string"), 1).collect()
     assert {r.orders for r in got if r.product_a == "a"} == {2}
     assert len(got) == 1 + 200 * 199 // 2
+
+
+def test_large_order_tables_get_tasks_by_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 100)
+    lines = spark.range(2000).selectExpr(
+        "string(id % 500) AS order_id", "string(id) AS product_id", "'1' AS add_to_cart_order", "'0' AS reordered"
+    )
+    found = cleaning.distinct_order_lines(lines)
+    assert found.count() == 2000
+    assert found.rdd.getNumPartitions() == 21
