@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from cartwise.functions import sketches
 from cartwise.functions.casts import is_header
+from cartwise.functions.partitions import by_rows
 
 #: Products of a basket whose pairs one row makes.
 PAIR_BLOCK = 64
@@ -30,11 +31,8 @@ cloudpickle.register_pickle_by_value(sketches)
 
 def basket_items(lines: DataFrame) -> DataFrame:
     """Distinct (order_id, product_id) rows of real lines."""
-    return (
-        lines.where(~is_header("order_id", "order_id") & F.col("product_id").isNotNull())
-        .select("order_id", "product_id")
-        .distinct()
-    )
+    real = lines.where(~is_header("order_id", "order_id") & F.col("product_id").isNotNull())
+    return by_rows(real.select("order_id", "product_id"), "order_id").distinct()
 
 
 def order_baskets(lines: DataFrame) -> DataFrame:
