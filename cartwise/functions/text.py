@@ -65,7 +65,9 @@ def _segment_udf(lexicon_bc: Broadcast, index_mode: bool):
             for start in range(0, len(runs), SLICE_ROWS):
                 yield pd.Series([cache.segment(r) for r in runs.iloc[start : start + SLICE_ROWS]], dtype=object)
 
-    return segment
+    # Spark copies a deterministic column into each filter on it, such as the one that
+    # explode() implies, and would then segment every text once more in further workers.
+    return segment.asNondeterministic()
 
 
 def segment_pieces(text: ColumnOrName, lexicon_bc: Broadcast) -> Column:

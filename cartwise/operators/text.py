@@ -112,11 +112,11 @@ def description_word_counts(deposits: DataFrame, lexicon_bc: Broadcast) -> DataF
 
 def news_label_top_words(news: DataFrame, lexicon_bc: Broadcast, k: int = 20) -> DataFrame:
     """The ``k`` most frequent words of each category, ties by word."""
-    tokens = _news_tokens(news, lexicon_bc, ["label"]).select(
-        normalize_label(F.col("label")).alias("category"), "tokens"
+    labelled = news.withColumn("category", normalize_label(F.col("label"))).where(
+        F.col("category").isNotNull() & (F.col("category") != "")
     )
     counts = (
-        tokens.where(F.col("category").isNotNull() & (F.col("category") != ""))
+        _news_tokens(labelled, lexicon_bc, ["category"])
         .select("category", F.explode("tokens").alias("word"))
         .groupBy("category", "word")
         .agg(F.count(F.lit(1)).alias("occurrences"))

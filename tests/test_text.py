@@ -81,3 +81,15 @@ def test_spark_segmentation(spark):
     got = sorted(tuple(r) for r in text.description_segmentation(notes, bc).collect())
     assert got == sorted([("押金已退还", "押金/退还"), ("押金已退还", "押金/退还"),
                           ("VIP押金99元，已退还", "vip/押金/99/退还"), (" ", "")])
+
+
+def test_texts_are_segmented_once(spark, capsys):
+    bc = broadcast_lexicon(spark.createDataFrame(WORDS, "word string, freq bigint"))
+    news = spark.createDataFrame(
+        [(1, "南京市长江大桥", "Travel"), (2, "长江", " travel"), (3, "长江", None), (4, None, "travel")],
+        "news_id bigint, sentence string, label string",
+    )
+    top = text.news_label_top_words(news, bc, 2)
+    top.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert sorted(map(tuple, top.collect())) == [("travel", 1, "长江", 2), ("travel", 2, "南京", 1)]
