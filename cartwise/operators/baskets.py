@@ -21,10 +21,12 @@ from pyspark.sql import types as T
 
 from cartwise.functions import sketches
 from cartwise.functions.casts import is_header
-from cartwise.functions.partitions import by_rows
+from cartwise.functions.partitions import by_rows, tasks_for
 
 #: Products of a basket whose pairs one row makes.
 PAIR_BLOCK = 64
+#: Most products that are sent to every executor with their numbers.
+BROADCAST_PRODUCTS = 500_000
 
 cloudpickle.register_pickle_by_value(sketches)
 
@@ -82,31 +84,55 @@ def _frequent_items(items: DataFrame, min_orders: int) -> DataFrame:
     )
 
 
-def _pair_counts(items: DataFrame, frequent: DataFrame, min_orders: int) -> DataFrame:
+def _numbered_products(lines: DataFrame, min_orders: int) -> DataFrame:
+    """``product_id, number`` of the products on at least ``min_orders`` lines.
+
+    No other product can be in so many baskets.  The numbers are checkpointed, as they
+    would change if they were given again.
+    """
+    products = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines")).where(F.col("lines") >= min_orders)
+    return products.select("product_id", F.monotonically_increasing_id().alias("number")).checkpoint()
+
+
+def _pair_counts(lines: DataFrame, min_orders: int) -> DataFrame:
     """Pairs ``product_a < product_b`` by number of baskets.
 
-    A basket is expanded in blocks of :data:`PAIR_BLOCK` products, each paired with
-    the products that follow it, so a huge basket never stands as one list of pairs.
-    The blocks are dealt out before that, so its pairs are made in many tasks.  Lines
-    without an order id share no basket.
+    Products are numbered, so that baskets and pairs are short to move and to count,
+    and only the pairs that are returned get their names back.  A basket is expanded in
+    blocks of :data:`PAIR_BLOCK` products, each paired with the products that follow it,
+    so a huge basket never stands as one list of pairs.  The blocks are dealt out before
+    that, so its pairs are made in many tasks.  Lines without an order id share no basket.
     """
-    kept = items.where("order_id IS NOT NULL").join(frequent.select("product_id"), "product_id", "left_semi")
-    baskets = kept.groupBy("order_id").agg(F.sort_array(F.collect_list("product_id")).alias("ps")).where(F.size("ps") > 1)
-    blocks = baskets.select("order_id", "ps", F.explode(F.sequence(F.lit(0), F.floor((F.size("ps") - 1) / PAIR_BLOCK).cast("int"))).alias("b")).repartition("order_id", "b")
+    real = lines.where(~is_header("order_id", "order_id")).where("order_id IS NOT NULL AND product_id IS NOT NULL").select("order_id", "product_id")
+    products = _numbered_products(real, min_orders)
+    known = F.broadcast(products) if products.count() <= BROADCAST_PRODUCTS else products
+    tasks = tasks_for(real)
+    baskets = (
+        real.join(known, "product_id")
+        .select("order_id", "number")
+        .repartition(tasks, "order_id")
+        .groupBy("order_id")
+        .agg(F.sort_array(F.collect_set("number")).alias("ps"))
+        .where(F.size("ps") > 1)
+    )
+    blocks = baskets.select("order_id", "ps", F.explode(F.sequence(F.lit(0), F.floor((F.size("ps") - 1) / PAIR_BLOCK).cast("int"))).alias("b")).repartition(tasks, "order_id", "b")
     left = F.slice("ps", F.col("b") * PAIR_BLOCK + 1, PAIR_BLOCK)
-    return (
-        blocks.select("ps", "b", F.posexplode(left).alias("i", "product_a"))
-        .select("product_a", F.explode(F.slice("ps", F.col("b") * PAIR_BLOCK + F.col("i") + 2, F.size("ps"))).alias("product_b"))
-        .groupBy("product_a", "product_b")
+    pairs = (
+        blocks.select("ps", "b", F.posexplode(left).alias("i", "one"))
+        .select("one", F.explode(F.slice("ps", F.col("b") * PAIR_BLOCK + F.col("i") + 2, F.size("ps"))).alias("other"))
+        .groupBy("one", "other")
         .agg(F.count(F.lit(1)).alias("orders"))
         .where(F.col("orders") >= min_orders)
     )
+    names = [known.select(F.col("number").alias(end), F.col("product_id").alias(f"{end}_id")) for end in ("one", "other")]
+    return pairs.join(names[0], "one").join(names[1], "other").select(
+        F.least("one_id", "other_id").alias("product_a"), F.greatest("one_id", "other_id").alias("product_b"), "orders"
+    )
 
 
 def product_pair_cooccurrence(lines: DataFrame, min_orders: int = 10) -> DataFrame:
     """Unordered product pairs bought together in at least ``min_orders`` baskets."""
-    items = basket_items(lines)
-    return _pair_counts(items, _frequent_items(items, min_orders), min_orders)
+    return _pair_counts(lines, min_orders)
 
 
 def lift(together: Column, baskets: Column, a: Column, b: Column) -> Column:
@@ -122,7 +148,7 @@ def product_pair_rules(lines: DataFrame, min_orders: int = 10) -> DataFrame:
     """
     items = basket_items(lines)
     frequent = _frequent_items(items, min_orders)
-    pairs = _pair_counts(items, frequent, min_orders)
+    pairs = _pair_counts(lines, min_orders)
     baskets = items.select(F.count_distinct("order_id")).scalar()
     ways = F.array(
         *(F.struct(F.col(x).alias("from"), F.col(y).alias("to")) for x, y in (("product_a", "product_b"), ("product_b", "product_a")))

@@ -44,6 +44,15 @@ def test_pairs_of_small_and_huge_baskets(spark):
     assert set(rules) == {("a", "b"), ("b", "a")} and rules["a", "b"].lift == pytest.approx(1.5)
 
 
+def test_pairs_are_counted_by_number_not_by_name(spark, capsys):
+    rows = [(str(o), p) for o in range(3) for p in ("é", "z", "Z", "10", "9")]
+    pairs = baskets.product_pair_cooccurrence(spark.createDataFrame(rows, "order_id string, product_id string"), 3)
+    names = ["10", "9", "Z", "z", "é"]
+    assert sorted(map(tuple, pairs.collect())) == [(a, b, 3) for i, a in enumerate(names) for b in names[i + 1 :]]
+    pairs.explain()
+    assert "hashpartitioning(product_a" not in capsys.readouterr().out
+
+
 def test_lift_of_very_large_counts(spark):
     n = F.lit(4_000_000_000_000)
     assert spark.range(1).select(baskets.lift(n, n, n, n)).first()[0] == 1.0
