@@ -3,7 +3,9 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
+from cartwise.functions import partitions
 from cartwise.functions.text import broadcast_lexicon
 from cartwise.operators import baskets, cleaning, models, text
 
@@ -85,6 +87,15 @@ def test_typed_orders_and_their_quarantine(spark):
     assert rows(quarantine.select(*names)) == sorted([late, bad], key=str)
 
 
+def test_purchase_history_has_more_partitions_for_more_lines(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 100)
+    orders = spark.range(1000).selectExpr("string(id) AS order_id", "string(id) AS user_id", "'1' AS order_number")
+    lines = spark.range(4000).selectExpr("string(id % 1000) AS order_id", "string(id) AS product_id")
+    history = models.purchase_history(orders, lines)
+    sizes = [r["count"] for r in history.groupBy(F.spark_partition_id().alias("part")).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 250
+
+
 def test_reorder_examples(spark):
     history = [("u", "a", "1", 1), ("u", "b", "1", 1), ("u", "a", "2", 2), ("u", "c", "3", 3), ("u", "a", "3", 3), ("v", "a", "9", 1)]
     got = models.reorder_examples(spark.createDataFrame(history, "user_id string, product_id string, order_id string, order_number int"))
