@@ -48,9 +48,11 @@ NEIGHBOURS = 2
 #: Bits of 192 by which two sketches may differ.  A pair of similarity 0.75
 #: differs in 24 on average; 44 is over four standard deviations away.
 SKETCH_BITS_APART = 44
-#: Counters that tell common shingles from rare ones, and the rows that hold them.
-COUNTERS = 1 << 21
-COUNTER_ROWS = 16
+#: Counters that tell common shingles from rare ones come in blocks.  Their number grows with the
+#: texts: with fewer counters each would hold many rare shingles and look as full as a common one.
+COUNTER_BLOCK = 1 << 17
+LEAST_BLOCKS = 16
+TEXT_BYTES_EACH = 256
 #: Bits of an outline, a small bitmap of a shingle set that rules out most pairs.
 OUTLINE_BITS = 2048
 #: Bits for each shared shingle in the filter that keeps others from being moved, and its most bits.
@@ -283,27 +285,41 @@ def hub_links(groups: DataFrame, loose: DataFrame, links: DataFrame, sets: DataF
         loose = durable(loose.join(going, "component", "left_semi").join(settled, "node", "left_anti").select("node", "component"))
 
 
-def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(COUNTERS, dtype=np.int64)
-    for batch in small_batches(batches, 0):
-        texts = utf8(batch.column(0))
-        for start, stop in chunks(texts):
-            hashes, at = word_hashes(texts[start:stop])
-            found = [shingle_set(hashes[at[i] : at[i + 1]], SHINGLE_WORDS) for i in range(stop - start)]
-            np.add.at(counts, _counter(np.concatenate(found)), 1)
-    parts = [zlib.compress(part.tobytes(), 1) for part in np.split(counts, COUNTER_ROWS)]
-    yield pa.RecordBatch.from_arrays([pa.array(range(COUNTER_ROWS), pa.int32()), pa.array(parts, pa.binary())], names=["part", "counts"])
+def counter_blocks(texts: DataFrame) -> int:
+    """How many blocks of counters the column ``text`` needs."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(LEAST_BLOCKS, -(-size // (TEXT_BYTES_EACH * COUNTER_BLOCK)))
+
+
+def _tally(blocks: int) -> Callable:
+    """Counts of the texts that have a counter's shingles; a task counts to 65,535 at most."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(blocks * COUNTER_BLOCK, dtype=np.uint16)
+        for batch in small_batches(batches, 0):
+            texts = utf8(batch.column(0))
+            for start, stop in chunks(texts):
+                hashes, at = word_hashes(texts[start:stop])
+                found = [shingle_set(hashes[at[i] : at[i + 1]], SHINGLE_WORDS) for i in range(stop - start)]
+                place, more = np.unique(_counter(np.concatenate(found), len(counts)), return_counts=True)
+                counts[place] = np.minimum(counts[place] + more, 0xFFFF)
+        for number, block in enumerate(np.split(counts, blocks)):
+            if block.any():
+                packed = zlib.compress(block.tobytes(), 1)
+                yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([packed], pa.binary())], names=["block", "counts"])
+
+    return run
 
 
-def _counter(shingles: np.ndarray) -> np.ndarray:
-    return (shingles % np.uint64(COUNTERS)).astype(np.int64)
+def _counter(shingles: np.ndarray, counters: int) -> np.ndarray:
+    return (shingles % np.uint64(counters)).astype(np.int64)
 
 
 def _add_up(sent: pd.DataFrame) -> pd.DataFrame:
-    total = np.zeros(COUNTERS // COUNTER_ROWS, dtype=np.int64)
+    total = np.zeros(COUNTER_BLOCK, dtype=np.int64)
     for counts in sent["counts"]:
-        total += np.frombuffer(zlib.decompress(counts), dtype=np.int64)
-    return pd.DataFrame({"part": sent["part"][:1], "counts": [np.log2(total + 1).astype(np.uint8).tobytes()]})
+        total += np.frombuffer(zlib.decompress(counts), dtype=np.uint16)
+    return pd.DataFrame({"block": sent["block"][:1], "counts": [np.log2(total + 1).astype(np.uint8).tobytes()]})
 
 
 def commonness(texts: DataFrame) -> np.ndarray:
@@ -312,10 +328,12 @@ def commonness(texts: DataFrame) -> np.ndarray:
     It orders shingles from rare to common.  The exact join is right for any order;
     this one keeps passages that many texts share from pairing all of them.
     """
-    kind = "part int, counts binary"
-    rows = texts.select("text").mapInArrow(_tally, kind).groupBy("part").applyInPandas(_add_up, kind).collect()
-    held = {r.part: np.frombuffer(r.counts, dtype=np.uint8) for r in rows}
-    return np.concatenate([held[part] for part in sorted(held)]) if held else np.zeros(COUNTERS, dtype=np.uint8)
+    kind = "block int, counts binary"
+    blocks = counter_blocks(texts)
+    common = np.zeros((blocks, COUNTER_BLOCK), dtype=np.uint8)
+    for row in texts.select("text").mapInArrow(_tally(blocks), kind).groupBy("block").applyInPandas(_add_up, kind).collect():
+        common[row.block] = np.frombuffer(row.counts, dtype=np.uint8)
+    return common.ravel()
 
 
 _RARE = "token long, node long, component long, n long, rest long"
@@ -355,7 +373,7 @@ def _rarest(common: np.ndarray, shared: np.ndarray | None = None) -> Callable:
                 for i in range(stop - start):
                     found = shingle_set(hashes[at[i] : at[i + 1]], SHINGLE_WORDS)
                     first = len(found) * (100 - SIMILAR_PERCENT) // 100 + 1
-                    tokens.append(found[np.argsort(common[_counter(found)], kind="stable")[:first]])
+                    tokens.append(found[np.argsort(common[_counter(found, len(common))], kind="stable")[:first]])
                     sizes.append(len(found))
                 taken = np.array([len(t) for t in tokens])
                 text = np.repeat(np.arange(stop - start), taken)
