frequent_product_sets: make the baskets once and keep them for FP-growth

Symptom: The report read the order lines three times, dealt them out by order twice and built all baskets twice.
Evidence: FP-growth asks for the partitions of its input before it starts, which ran the shuffle once more, and it drops its own copy of the baskets before the sets are computed. Over 9.7 million lines this made 31.4 million rows read and 236 MB shuffled.
Fix: The baskets are persisted until the sets are saved in a checkpoint, so every pass of FP-growth reads the same baskets.
Effect: at 1 GB of input CPU 1717 -> 1593 s, shuffle 2.41 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 11.05 -> 7.69 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 10353 -> 8420 s, shuffle 16.07 -> 9.56 GB, spill 0.00 -> 0.00 GB, read 66.52 -> 46.17 GB, longest task 30 -> 36 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1203 -> 855 s, shuffle 2.05 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 8.73 -> 6.20 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -175,15 +175,19 @@ def frequent_product_sets(lines: DataFrame, min_support: float = 0.01) -> DataFr
 
     Spark's parallel FP-growth ships each basket's frequent-item prefixes to
     item groups and grows a local tree per group, so it never enumerates
-    the subsets of a basket.
+    the subsets of a basket.  It goes through the baskets several times, the last
+    time for the sets themselves, so the baskets are kept until those are saved.
     """
-    baskets = order_baskets(lines).select(F.col("products").alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(baskets)
-    return model.freqItemsets.select(
-        F.sort_array("items").alias("items"),
-        F.size("items").alias("size"),
-        F.col("freq").cast("bigint").alias("orders"),
-    )
+    baskets = order_baskets(lines).select(F.col("products").alias("items")).persist()
+    try:
+        model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(baskets)
+        return model.freqItemsets.select(
+            F.sort_array("items").alias("items"),
+            F.size("items").alias("size"),
+            F.col("freq").cast("bigint").alias("orders"),
+        ).checkpoint()
+    finally:
+        baskets.unpersist()
 
 
 _SUMMARY_SCHEMA = T.StructType(

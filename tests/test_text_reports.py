@@ -79,6 +79,22 @@ def test_frequent_sets(spark):
     assert got == {("a",): (1, 3), ("b",): (1, 2), ("a", "b"): (2, 2)}
 
 
+def test_frequent_sets_read_the_lines_twice_and_keep_odd_orders(spark):
+    # Once to count them and once to make baskets.  Lines without an order id share one basket.
+    seen = spark.sparkContext.accumulator(0)
+
+    def read(line):
+        seen.add(1)
+        return line
+
+    odd = [("order_id", "product_id"), (None, "a"), (None, "b"), ("1", "a"), ("1", "b"), ("1", "b"), ("2", None), ("3", "")]
+    lines = spark.createDataFrame(spark.sparkContext.parallelize(odd, 2).map(read), "order_id string, product_id string")
+    got = {tuple(r["items"]): (r["size"], r.orders) for r in baskets.frequent_product_sets(lines, 0.5).collect()}
+    assert got == {("a",): (1, 2), ("b",): (1, 2), ("a", "b"): (2, 2)}
+    assert seen.value == 2 * len(odd)
+    assert baskets.frequent_product_sets(lines.where("order_id = 'none'"), 0.5).collect() == []
+
+
 def test_typed_orders_and_their_quarantine(spark):
     names = "order_id user_id eval_set order_number order_dow order_hour_of_day days_since_prior_order".split()
     good, late, bad = ("1", "2", "prior", "3", "6", "23", "7.0"), ("2", "2", "prior", "4", "6", "24", ""), ("x", "2", "prior", "3", "0", "8", None)
