payment_status_history: parse each exported line once

Symptom: The history of 266,546 exported lines took 140 CPU seconds, nearly all of them in the stage that only reads the lines and drops repeated ones.
Evidence: In the optimized plan the conditions on order, status and time stood below the grouping by text, and each held its own copies of the JSON parser, so a line was parsed dozens of times before the grouping and again after it.
Fix: Lines are grouped by text first, then parsed, and the parsed fields are checkpointed before the conditions are applied. payment_unpaid_overlaps reads its records the same way; it was not measured.
Effect: at 1 GB of input CPU 1782 -> 272 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 146 -> 12 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 9592 -> 728 s, shuffle 1.39 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 580 -> 32 s, peak JVM execution memory of a task 302 -> 268 MB; with hot keys, at 1 GB of input CPU 1701 -> 271 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 138 -> 11 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -21,21 +21,29 @@ STALLED_AFTER = "INTERVAL '72' HOUR"
 def payment_records(lines: DataFrame) -> DataFrame:
     """Records with an order, a status and a valid export time; lines sent twice count once.
 
-    Returns ``orderId, userId, status, updated, line_id``.
+    Returns ``orderId, userId, status, updated, line_id``.  The parsed lines are checkpointed,
+    see :func:`parsed_lines`.
     """
-    return records_of(lines.groupBy("line").agg(F.min("line_id").alias("line_id")))
+    distinct_lines = lines.groupBy("line").agg(F.min("line_id").alias("line_id"))
+    return records_of(parsed_lines(distinct_lines).checkpoint())
 
 
-def records_of(distinct_lines: DataFrame) -> DataFrame:
-    """:func:`payment_records` of lines whose texts all differ."""
-    return (
-        checked_json_lines(distinct_lines)
-        .where("reason IS NULL")
-        .select("orderId", "userId", "status", local_datetime("updateTime").alias("updated"), "line_id")
-        .where("orderId IS NOT NULL AND status IS NOT NULL AND updated IS NOT NULL")
+def parsed_lines(distinct_lines: DataFrame) -> DataFrame:
+    """Fields of lines whose texts all differ, for :func:`records_of`; NULL where a line is no record.
+
+    Save or persist them before they are filtered.  Otherwise Spark moves the conditions down
+    to the text, and parses each line again for every field that a condition needs.
+    """
+    return checked_json_lines(distinct_lines).select(
+        "orderId", "userId", "status", local_datetime("updateTime").alias("updated"), "line_id"
     )
 
 
+def records_of(parsed: DataFrame) -> DataFrame:
+    """:func:`payment_records` of parsed lines."""
+    return parsed.where("orderId IS NOT NULL AND status IS NOT NULL AND updated IS NOT NULL")
+
+
 def status_periods(records: DataFrame) -> DataFrame:
     """One row for each longest run of an order's records with equal status.
 

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from cartwise.functions.casts import is_reordered
 from cartwise.functions.dates import DATE_PREFIX, leading_date, local_datetime, utc_instant
 from cartwise.functions.text import broadcast_lexicon, segmented_text
-from cartwise.operators.payment_history import records_of, stalled_payments
+from cartwise.operators.payment_history import parsed_lines, records_of, stalled_payments
 from cartwise.sources.json_lines import PAYMENT_SCHEMA, checked_json_lines, with_create_ts
 
 ORDER_LINES_SCHEMA = T.StructType(
@@ -331,7 +331,7 @@ def stream_stalled_payments(
     once = lines.groupBy("line").agg(F.min("line_id").alias("line_id"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        records = records_of(batch).persist()
+        records = records_of(parsed_lines(batch)).persist()
         try:
             stalled_payments(records).write.mode("overwrite").parquet(target_path)
         finally:

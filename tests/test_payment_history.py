@@ -6,6 +6,7 @@ from collections import defaultdict
 from datetime import datetime, timedelta
 
 from cartwise.functions.intervals import LEVELS, blocks_over, blocks_within
+from cartwise.operators import payment_history
 from cartwise.plans import payments, streams
 from cartwise.sources.json_lines import PAYMENT_SCHEMA
 from cartwise.sources.tables import read_table
@@ -82,6 +83,24 @@ def test_periods_overlaps_and_alerts(spark, data_root):
     assert alerts and normalize(jobs.stream_stalled_payments(spark, *args).collect()) == normalize(alerts)
 
 
+def test_lines_are_parsed_once_and_odd_ones_left_out(spark):
+    def line(order, status, time):
+        return json.dumps({"orderId": order, "userId": 7, "status": status, "updateTime": time})
+
+    # Made-up exports: one line comes twice, and some are cut off, empty or lack what a record needs.
+    unpaid, paid = line(1, 0, "2024-01-01 08:00:00"), line(1, 1, "2024-01-02 08:00:00")
+    odd = [None, "", unpaid[:20], line("1", 5, "2024-01-03 08:00:00"), line(None, 5, "2024-01-03 08:00:00"), line(1, None, "2024-01-03 08:00:00"), line(1, 5, "2024-02-30 08:00:00")]
+    lines = spark.createDataFrame(list(enumerate([unpaid, paid, unpaid, *odd])), "line_id long, line string")
+
+    def parsers(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("parseJson")
+
+    history = payment_history.payment_status_history(lines)
+    assert parsers(payment_history.parsed_lines(lines)) == 1 and parsers(history) == 0
+    first, second = datetime(2024, 1, 1, 8), datetime(2024, 1, 2, 8)
+    assert sorted(map(tuple, history.collect())) == [(1, 1, 0, first, second), (1, 2, 1, second, None)]
+
+
 def test_ranges_and_days_share_one_block(spark):
     ranges = [(0, 0), (0, None), (5, 5), (5, 17), (8, 15), (7, 1 << 20), (736_000, None), (3, 2)]
     days = [0, 4, 5, 8, 15, 16, 17, 18, 1 << 20, 736_000, (1 << LEVELS) - 1]
