stream_stalled_payments: parse each line once in a batch

Symptom: Judging 266,546 exported lines for unpaid orders took 192 CPU seconds, nearly all of them in one stage that parses the lines.
Evidence: The records were persisted only after they had been filtered, so Spark moved the conditions down to the text, where each condition had its own copies of the JSON parser and a line was parsed dozens of times.
Fix: Each batch persists the parsed fields and applies the conditions to those.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1875 -> 379 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 17 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 10723 -> 984 s, shuffle 1.51 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 61 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1839 -> 408 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -325,17 +325,18 @@ def stream_stalled_payments(
     """Alerts for orders unpaid for more than three days, kept current as exports arrive.
 
     State holds each different line once.  Every batch judges the orders' whole
-    histories, so a late record can add an alert or take one back.
+    histories, so a late record can add an alert or take one back.  Each batch
+    parses a line once.
     """
     lines = read_stream(spark, source, JSON_LINES_SCHEMA, max_files_per_trigger, file_glob)
     once = lines.groupBy("line").agg(F.min("line_id").alias("line_id"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        records = records_of(parsed_lines(batch)).persist()
+        parsed = parsed_lines(batch).persist()
         try:
-            stalled_payments(records).write.mode("overwrite").parquet(target_path)
+            stalled_payments(records_of(parsed)).write.mode("overwrite").parquet(target_path)
         finally:
-            records.unpersist()
+            parsed.unpersist()
 
     _run(once.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
     return spark.read.parquet(target_path)

@@ -2,6 +2,7 @@
 
 import json
 import re
+import tempfile
 from collections import defaultdict
 from datetime import datetime, timedelta
 
@@ -101,6 +102,25 @@ def test_lines_are_parsed_once_and_odd_ones_left_out(spark):
     assert sorted(map(tuple, history.collect())) == [(1, 1, 0, first, second), (1, 2, 1, second, None)]
 
 
+def test_alerts_parse_a_line_once_in_each_batch(spark, monkeypatch):
+    plans = []
+
+    def judged(records):
+        plans.append(records._jdf.queryExecution().optimizedPlan().toString())
+        return payment_history.stalled_payments(records)
+
+    monkeypatch.setattr(jobs, "stalled_payments", judged)
+    # Made-up exports: the first comes again, one is cut off, and the latest belongs to an order that was paid.
+    unpaid = '{"orderId": 1, "status": 0, "updateTime": "2024-01-01 08:00:00"}'
+    paid = '{"orderId": 2, "userId": 7, "status": 1, "updateTime": "2024-01-04 08:00:01"}'
+    folder = tempfile.mkdtemp(prefix="cartwise-alerts-")
+    lines = spark.createDataFrame(list(enumerate([unpaid, paid, unpaid, None, "", paid[:30]])), "line_id long, line string")
+    lines.coalesce(1).write.parquet(f"{folder}/payment_json.parquet")
+    alerts = streams.stream_stalled_payments(spark, folder).collect()
+    assert [tuple(r) for r in alerts] == [(1, datetime(2024, 1, 1, 8), None)]
+    assert plans and {plan.count("parseJson") for plan in plans} == {1}
+
+
 def test_ranges_and_days_share_one_block(spark):
     ranges = [(0, 0), (0, None), (5, 5), (5, 17), (8, 15), (7, 1 << 20), (736_000, None), (3, 2)]
     days = [0, 4, 5, 8, 15, 16, 17, 18, 1 << 20, 736_000, (1 << LEVELS) - 1]
@@ -168,8 +188,6 @@ def test_sessions_of_a_resumed_stream(spark, data_root):
 
 
 def test_a_pause_of_just_the_gap_stays_in_the_session(spark):
-    import tempfile
-
     folder = tempfile.mkdtemp(prefix="cartwise-events-")
     start = datetime(2024, 1, 1)
     rows = [(start, 1, "view"), (start + timedelta(minutes=30), 1, "purchase"), (start + timedelta(minutes=60, microseconds=1), 1, "view")]
